@@ -9,13 +9,18 @@ textbook stopping rule, for callers that need the iteration count; it runs insid
 
 from __future__ import annotations
 
-import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship this module's code with the UDF below, so Python workers need not have the package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: WGS84 ellipsoid: semi-major axis in metres and flattening.
 WGS84_A = 6378137.0
@@ -87,77 +92,61 @@ def with_geodesic_metres(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: s
     return df.drop(*[c for c in df.columns if c.startswith(p)])
 
 
+def _terms(lam, su1, cu1, su2, cu2):
+    sin_l, cos_l = np.sin(lam), np.cos(lam)
+    ss = np.sqrt((cu2 * sin_l) ** 2 + (cu1 * su2 - su1 * cu2 * cos_l) ** 2)
+    cs = su1 * su2 + cu1 * cu2 * cos_l
+    sg = np.arctan2(ss, cs)
+    sa = np.where(ss == 0, 0.0, cu1 * cu2 * sin_l / np.where(ss == 0, 1.0, ss))
+    c2a = 1 - sa * sa
+    c2m = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
+    return ss, cs, sg, sa, c2a, c2m
+
+
 def vincenty_batch(lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray,
                    tol: float = 1e-12, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Vincenty's inverse formula on arrays: (metres, iterations used).
 
-    Identical points give 0 metres after 0 iterations; pairs that do not converge within
-    ``max_iter`` give NaN metres; NaN coordinates give NaN in both.
+    The auxiliary longitude is iterated until it moves less than ``tol`` radians. Identical
+    points give 0 metres after 0 iterations; pairs that do not converge within ``max_iter``
+    iterations (nearly antipodal points) give NaN metres; NaN coordinates give NaN in both.
     """
     a, b, f = WGS84_A, WGS84_B, WGS84_F
     n = len(lon1)
     metres = np.full(n, np.nan)
     iters = np.full(n, np.nan)
-    valid = ~(np.isnan(lon1) | np.isnan(lat1) | np.isnan(lon2) | np.isnan(lat2))
     big_l = np.radians(np.mod(lon2 - lon1 + 180.0, 360.0) - 180.0)
     u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
     u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam = big_l.copy()
-    active = valid.copy()
     count = np.zeros(n)
-    sin_sigma = cos_sigma = sigma = cos2_alpha = cos_2sm = np.zeros(n)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        for _ in range(max_iter + 1):
-            sin_l, cos_l = np.sin(lam), np.cos(lam)
-            ss = np.sqrt((cu2 * sin_l) ** 2 + (cu1 * su2 - su1 * cu2 * cos_l) ** 2)
-            cs = su1 * su2 + cu1 * cu2 * cos_l
-            sg = np.arctan2(ss, cs)
-            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sin_l / ss)
-            c2a = 1 - sa * sa
-            c2m = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
-            sin_sigma = np.where(active, ss, sin_sigma)
-            cos_sigma = np.where(active, cs, cos_sigma)
-            sigma = np.where(active, sg, sigma)
-            cos2_alpha = np.where(active, c2a, cos2_alpha)
-            cos_2sm = np.where(active, c2m, cos_2sm)
-            same = active & (ss == 0)
-            metres[same] = 0.0
-            iters[same] = count[same]
-            active &= ~same
-            if not active.any():
-                break
+    active = ~(np.isnan(lon1) | np.isnan(lat1) | np.isnan(lon2) | np.isnan(lat2))
+    with np.errstate(invalid="ignore"):
+        ss, cs, sg, sa, c2a, c2m = _terms(lam, su1, cu1, su2, cu2)
+        same = active & (ss == 0)
+        metres[same], iters[same] = 0.0, 0
+        active &= ~same
+        converged = np.zeros(n, dtype=bool)
+        while active.any():
             c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-            new_lam = big_l + (1 - c) * f * sa * (
-                sg + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
+            new_lam = big_l + (1 - c) * f * sa * (sg + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
             step = np.abs(new_lam - lam)
             lam = np.where(active, new_lam, lam)
             count = np.where(active, count + 1, count)
-            done = active & (step < tol)
-            # Recompute the terms at the converged longitude before measuring.
-            if done.any():
-                sin_l, cos_l = np.sin(lam), np.cos(lam)
-                ss = np.sqrt((cu2 * sin_l) ** 2 + (cu1 * su2 - su1 * cu2 * cos_l) ** 2)
-                cs = su1 * su2 + cu1 * cu2 * cos_l
-                sg = np.arctan2(ss, cs)
-                sa = np.where(ss == 0, 0.0, cu1 * cu2 * sin_l / ss)
-                c2a = 1 - sa * sa
-                c2m = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / c2a)
-                usq = c2a * (a * a - b * b) / (b * b)
-                big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-                big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-                d_sigma = big_b * ss * (c2m + big_b / 4 * (
-                    cs * (-1 + 2 * c2m * c2m)
-                    - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
-                dist = b * big_a * (sg - d_sigma)
-                metres[done] = dist[done]
-                iters[done] = count[done]
-                active &= ~done
-            failed = active & (count >= max_iter)
-            iters[failed] = count[failed]
-            active &= ~failed
-            if not active.any():
-                break
+            converged |= active & (step < tol)
+            active &= (step >= tol) & (count < max_iter)
+            ss, cs, sg, sa, c2a, c2m = _terms(lam, su1, cu1, su2, cu2)
+        usq = c2a * (a * a - b * b) / (b * b)
+        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+        d_sigma = big_b * ss * (c2m + big_b / 4 * (
+            cs * (-1 + 2 * c2m * c2m) - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
+        dist = b * big_a * (sg - d_sigma)
+    metres[converged] = dist[converged]
+    iters[converged] = count[converged]
+    failed = (count >= max_iter) & ~converged
+    iters[failed] = count[failed]
     return metres, iters
 
 
@@ -182,12 +171,3 @@ def plane_angle(x: Column | str, y: Column | str, px: Column | str, py: Column |
     x, y, px, py = _col(x), _col(y), _col(px), _col(py)
     raw = F.degrees(F.atan2(px - x, py - y) - F.atan2(F.lit(0.0), py - y))
     return F.when(py != y, F.pmod(raw, F.lit(360.0)))
-
-
-def haversine_metres(lon1: float, lat1: float, lon2: float, lat2: float,
-                     radius: float = 6371008.8) -> float:
-    """Great-circle distance on a sphere, for rough checks only."""
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    dp, dl = p2 - p1, math.radians(lon2 - lon1)
-    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
-    return 2 * radius * math.asin(math.sqrt(h))

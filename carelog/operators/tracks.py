@@ -198,13 +198,13 @@ def coverage_summary(sliced: DataFrame, key: str = KEY, phase_col: str = "phase"
     return out.select(key, *order)
 
 
-def _stats(seconds: Column, metres: Column, count: Column, suffix: str,
-           percentile_accuracy: int | None = None) -> list[Column]:
+_STAT_STEMS = ("avg_seconds_between_nodes", "avg_meters_between_nodes", "max_seconds_between_nodes",
+               "max_meters_between_nodes", "total_nodes_distance_meters",
+               "total_nodes_distance_miles", "nodes_count") + tuple(s for s, _ in GAP_PERCENTILES)
+
+
+def _stats(seconds: Column, metres: Column, count: Column, suffix: str) -> list[Column]:
     total = F.sum(metres)
-    if percentile_accuracy is None:
-        pct = F.percentile(seconds, [p for _, p in GAP_PERCENTILES])
-    else:
-        pct = F.percentile_approx(seconds, [p for _, p in GAP_PERCENTILES], percentile_accuracy)
     return [F.avg(seconds).alias("avg_seconds_between_nodes" + suffix),
             F.avg(metres).alias("avg_meters_between_nodes" + suffix),
             F.max(seconds).alias("max_seconds_between_nodes" + suffix),
@@ -212,7 +212,7 @@ def _stats(seconds: Column, metres: Column, count: Column, suffix: str,
             total.alias("total_nodes_distance_meters" + suffix),
             F.round(total / G.METRES_PER_MILE, 1).alias("total_nodes_distance_miles" + suffix),
             count.alias("nodes_count" + suffix),
-            pct.alias("__pct" + suffix)]
+            F.percentile(seconds, [p for _, p in GAP_PERCENTILES]).alias("__pct" + suffix)]
 
 
 def _unpack_percentiles(df: DataFrame, suffix: str) -> DataFrame:
@@ -220,12 +220,17 @@ def _unpack_percentiles(df: DataFrame, suffix: str) -> DataFrame:
     return df.withColumns(cols).drop("__pct" + suffix)
 
 
+def stat_columns(suffix: str = "") -> list[str]:
+    """Names of the twelve track statistics, in report order, with ``suffix``."""
+    return [s + suffix for s in _STAT_STEMS]
+
+
 def track_stats(hops: DataFrame, key: str = KEY) -> DataFrame:
     """Twelve statistics per track: mean and max of hop seconds and metres, total metres and
     miles (0.1), pings, and exact interpolated gap percentiles (NULL without hops)."""
     s, m = F.col("seconds_between_nodes"), F.col("meters_between_nodes")
     out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""))
-    return _unpack_percentiles(out, "")
+    return _unpack_percentiles(out, "").select(key, *stat_columns())
 
 
 def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
@@ -242,7 +247,7 @@ def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase")
     out = hops.groupBy(key).agg(*aggs)
     for _, suffix in PHASES:
         out = _unpack_percentiles(out, suffix)
-    return out
+    return out.select(key, *[c for _, suffix in PHASES for c in stat_columns(suffix)])
 
 
 def approx_gap_percentiles(hops: DataFrame, key: str = KEY, accuracy: int = 10_000) -> DataFrame:
