@@ -54,11 +54,12 @@ def _lambda_step(lam: Column, big_l: Column, su1: Column, cu1: Column, su2: Colu
 
 
 def with_geodesic_metres(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out: str,
-                         iterations: int = 8) -> DataFrame:
+                         iterations: int = 5) -> DataFrame:
     """Adds ``out``: metres from (lon1, lat1) to (lon2, lat2); NULL if any coordinate is NULL.
 
-    Eight iterations reach the fixed point to far below a millimetre for any pair of points that
-    are not nearly antipodal (where the inverse formula itself fails to converge).
+    Each iteration shrinks the longitude error by about the flattening (1/298), so five reach the
+    fixed point to well under a millimetre at any distance, except for nearly antipodal points,
+    where the inverse formula itself does not converge.
     """
     p = "__geo_"
     f = WGS84_F

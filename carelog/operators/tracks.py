@@ -233,23 +233,51 @@ def track_stats(hops: DataFrame, key: str = KEY) -> DataFrame:
     return _unpack_percentiles(out, "").select(key, *stat_columns())
 
 
-def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
-    """The twelve track statistics for each phase, side by side, suffixed by phase.
-
-    A hop belongs to its later ping's phase. One aggregate pass; a phase without pings is NULL.
-    """
+def _phase_aggs(phase_col: str) -> list[Column]:
     aggs = []
     for label, suffix in PHASES:
         hit = F.col(phase_col) == label
         aggs += _stats(F.when(hit, F.col("seconds_between_nodes")),
                        F.when(hit, F.col("meters_between_nodes")),
                        F.sum(F.when(hit, 1)).cast("bigint"), suffix)
-    out = hops.groupBy(key).agg(*aggs)
+    return aggs
+
+
+def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
+    """The twelve track statistics for each phase, side by side, suffixed by phase.
+
+    A hop belongs to its later ping's phase. One aggregate pass; a phase without pings is NULL.
+    """
+    out = hops.groupBy(key).agg(*_phase_aggs(phase_col))
     for _, suffix in PHASES:
         out = _unpack_percentiles(out, suffix)
     return out.select(key, *[c for _, suffix in PHASES for c in stat_columns(suffix)])
 
 
+def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
+    """Overall and per-phase statistics and ping density of each track, in one aggregate pass.
+
+    Density: ``percent_nodes_in`` (share of pings in commute or visit), and visit pings per
+    tracked visit mile (0.1) and, given ``visit_distance`` per ping row, per app mile.
+    """
+    s, m = F.col("seconds_between_nodes"), F.col("meters_between_nodes")
+    p = F.col(phase_col)
+    density = [F.sum(F.when(p.isin("commute", "visit"), 1).otherwise(0)).alias("__in"),
+               F.sum(F.when(p == "visit", 1)).alias("__visit"),
+               F.round(F.sum(F.when(p == "visit", m)) / G.METRES_PER_MILE, 1).alias("__visit_miles")]
+    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""), *_phase_aggs(phase_col), *density)
+    out = _unpack_percentiles(out, "")
+    for _, suffix in PHASES:
+        out = _unpack_percentiles(out, suffix)
+    visit_pings = F.col("__visit").cast("double")
+    out = out.withColumns({
+        "percent_nodes_in": F.try_divide(F.col("__in").cast("double"), F.col("nodes_count")),
+        "visit_nodes_count_over_sum_miles_between_visit_nodes": F.when(
+            F.col("__visit_miles") != 0, F.try_divide(visit_pings, F.col("__visit_miles"))),
+    })
+    return out.drop("__in", "__visit_miles").withColumnRenamed("__visit", "visit_nodes")
+
+
 def approx_gap_percentiles(hops: DataFrame, key: str = KEY, accuracy: int = 10_000) -> DataFrame:
     """Gap percentiles from a mergeable quantile sketch: bounded memory for any track size.
 

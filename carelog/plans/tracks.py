@@ -252,29 +252,28 @@ def driving_eligibility(spark: SparkSession, root: str) -> DataFrame:
 def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataFrame:
     """Per visit of ``visits``: milestones from the visit and from markers, app and odometer
     miles, marker counts and odometers, coverage, ping density and gap statistics overall and
-    per phase. Visits without pings are kept with 0 pings."""
+    per phase. Visits without pings are kept with 0 pings.
+
+    Pings are read once; statistics and density come from one aggregate pass over the hops and
+    coverage from a second, by slice."""
     cohort = visits.select(F.col("id").alias("visit_id"), F.col("worker_id"), "scheduled_for",
                            "associate_type", F.col("commute_started_at").alias("v_commute_started_at"),
                            F.col("started_at").alias("v_visit_started_at"),
                            F.col("completed_at").alias("v_visit_completed_at"),
                            F.col("observed_duration_mins").alias("v_observed_duration_mins"),
                            "visit_distance")
-    ids = cohort.select("visit_id")
     pings = _pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat", "type", "odometer") \
-        .join(ids, "visit_id", "left_semi")
+        .join(cohort.select("visit_id"), "visit_id", "left_semi")
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
-    sliced = TR.with_slices(hops)
-    coverage = TR.coverage_summary(sliced)
-    overall = TR.track_stats(hops)
-    phases = TR.phase_stats_wide(hops)
-    density = _density(cohort.select("visit_id", "visit_distance"), hops).drop("nodes_count")
+    coverage = TR.coverage_summary(TR.with_slices(hops))
+    report = TR.track_report(hops)
     mile = F.lit(G.METRES_PER_MILE)
+    app_miles = F.col("visit_distance") / mile
     out = (cohort.join(bounds, "visit_id", "left").join(coverage, "visit_id", "left")
-           .join(density, "visit_id", "left").join(overall, "visit_id", "left")
-           .join(phases, "visit_id", "left"))
-    stat_cols = [c for c in overall.columns if c != "visit_id"]
-    phase_cols = [c for c in phases.columns if c != "visit_id"]
+           .join(report, "visit_id", "left"))
+    stat_cols = TR.stat_columns()
+    phase_cols = [c for _, suffix in TR.PHASES for c in TR.stat_columns(suffix)]
     return out.select(
         "visit_id", "worker_id", "scheduled_for", "associate_type",
         "v_commute_started_at", F.col("C").alias("commute_node_type_inserted_at"),
@@ -282,7 +281,7 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
         "v_visit_completed_at", F.col("E").alias("complete_node_inserted_at"),
         "v_observed_duration_mins",
         ((F.col("start_odometer") - F.col("commute_odometer")) / mile).alias("commute_miles_odometer"),
-        (F.col("visit_distance") / mile).alias("in_visit_miles_app_calc"),
+        app_miles.alias("in_visit_miles_app_calc"),
         ((F.col("complete_odometer") - F.col("start_odometer")) / mile).alias("in_visit_miles_odometer"),
         F.col("commute_count").alias("commute_node_type_count"),
         F.col("start_count").alias("start_node_type_count"),
@@ -295,7 +294,8 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
         "commute_buckets_and_nodes_list", "commute_location_coverage",
         F.col("percent_nodes_in").alias("percent_nodes_in_commute_started_to_visit_completed"),
         "visit_nodes_count_over_sum_miles_between_visit_nodes",
-        "visit_nodes_count_over_visit_path_table_miles",
+        F.when(app_miles != 0, F.try_divide(F.col("visit_nodes").cast("double"), app_miles))
+        .alias("visit_nodes_count_over_visit_path_table_miles"),
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "nodes_count" else F.col(c)
           for c in stat_cols],
         *phase_cols)
