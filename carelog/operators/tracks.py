@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelog.functions import geo as G
 from carelog.functions import time as TM
+from carelog.operators import aggregates as AG
 from carelog.operators import windows as W
 
 KEY = "visit_id"
@@ -39,6 +40,23 @@ GAP_PERCENTILES = (("sec_between_nodes_50pile", 0.50), ("sec_between_nodes_25pil
 SLICE_TENTHS = 50
 
 
+#: Width of the time buckets that spread one track's ordered work over many tasks.
+BUCKET_SECONDS = 3600
+
+
+def time_bucket(ts: str = "inserted_at", seconds: int = BUCKET_SECONDS) -> Column:
+    """The bucket of a ping: whole ``seconds`` since 1970 of its time."""
+    return F.floor(TM.epoch_seconds(ts) / seconds)
+
+
+def with_previous_point(pings: DataFrame, key: str = KEY, order: Sequence[str] = ORDER,
+                        cols: Sequence[str] = ("lon", "lat", "inserted_at"),
+                        prefix: str = "prev_") -> DataFrame:
+    """Adds the previous ping's ``cols`` in the track, spread over time buckets so that one very
+    long track never sits in a single task."""
+    return W.with_previous_spread(pings, key, list(order), list(cols), time_bucket(order[0]), prefix)
+
+
 def with_hops(pings: DataFrame, key: str = KEY, order: Sequence[str] = ORDER,
               lon: str = "lon", lat: str = "lat", ts: str = "inserted_at") -> DataFrame:
     """Adds ``prev_lon``, ``prev_lat``, ``seconds_between_nodes`` and ``meters_between_nodes``.
@@ -46,22 +64,16 @@ def with_hops(pings: DataFrame, key: str = KEY, order: Sequence[str] = ORDER,
     Seconds are fractional; metres are the WGS84 geodesic, rounded to 3 places, NULL when a
     coordinate is NULL. Both are NULL on a track's first ping.
     """
-    out = pings.withColumns({
-        "prev_lon": W.previous(lon, key, order),
-        "prev_lat": W.previous(lat, key, order),
-        "__prev_ts": W.previous(ts, key, order),
-    })
-    out = out.withColumn("seconds_between_nodes", TM.seconds_between("__prev_ts", ts))
-    out = G.with_geodesic_metres(out, "prev_lon", "prev_lat", lon, lat, "__m")
-    return out.withColumn("meters_between_nodes", F.round(F.col("__m"), 3)).drop("__m", "__prev_ts")
+    out = with_previous_point(pings, key, order, (lon, lat, ts))
+    out = out.withColumn("seconds_between_nodes", TM.seconds_between("prev_" + ts, ts))
+    out = G.with_geodesic_metres(out, "prev_" + lon, "prev_" + lat, lon, lat, "__m")
+    out = out.withColumn("meters_between_nodes", F.round(F.col("__m"), 3)).drop("__m", "prev_" + ts)
+    return out.withColumnsRenamed({"prev_" + lon: "prev_lon", "prev_" + lat: "prev_lat"})
 
 
 def with_sequence_numbers(pings: DataFrame, key: str = KEY, order: Sequence[str] = ORDER) -> DataFrame:
     """Adds ``first_node`` and ``last_node``: positions from the start and from the end."""
-    fwd = W.ordered(key, list(order))
-    back = W.ordered(key, [F.col(c).desc() for c in order])
-    return pings.withColumns({"first_node": F.row_number().over(fwd).cast("bigint"),
-                              "last_node": F.row_number().over(back).cast("bigint")})
+    return W.with_positions_spread(pings, key, list(order), time_bucket(order[0]))
 
 
 def marker_summary(pings: DataFrame, key: str = KEY, ts: str = "inserted_at") -> DataFrame:
@@ -203,21 +215,31 @@ _STAT_STEMS = ("avg_seconds_between_nodes", "avg_meters_between_nodes", "max_sec
                "total_nodes_distance_miles", "nodes_count") + tuple(s for s, _ in GAP_PERCENTILES)
 
 
-def _stats(seconds: Column, metres: Column, count: Column, suffix: str) -> list[Column]:
-    total = F.sum(metres)
-    return [F.avg(seconds).alias("avg_seconds_between_nodes" + suffix),
-            F.avg(metres).alias("avg_meters_between_nodes" + suffix),
-            F.max(seconds).alias("max_seconds_between_nodes" + suffix),
-            F.max(metres).alias("max_meters_between_nodes" + suffix),
-            total.alias("total_nodes_distance_meters" + suffix),
-            F.round(total / G.METRES_PER_MILE, 1).alias("total_nodes_distance_miles" + suffix),
-            count.alias("nodes_count" + suffix),
-            F.percentile(seconds, [p for _, p in GAP_PERCENTILES]).alias("__pct" + suffix)]
+#: Most values of one track that one task may hold to rank them exactly (a few tens of MB).
+GROUP_LIMIT = 2_000_000
 
 
-def _unpack_percentiles(df: DataFrame, suffix: str) -> DataFrame:
-    cols = {stem + suffix: F.col("__pct" + suffix)[i] for i, (stem, _) in enumerate(GAP_PERCENTILES)}
-    return df.withColumns(cols).drop("__pct" + suffix)
+def has_group_over(df: DataFrame, key: str = KEY, limit: int = GROUP_LIMIT) -> bool:
+    """True when some ``key`` has more than ``limit`` rows. One small aggregate job, stopped at
+    the first such key; run it on the raw rows, not on derived ones."""
+    big = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > limit)
+    return len(big.limit(1).collect()) > 0
+
+
+def _stats(seconds: Column, metres: Column, count: Column, suffix: str,
+           with_percentiles: bool) -> list[Column]:
+    total = F.sum(metres)
+    out = [F.avg(seconds).alias("avg_seconds_between_nodes" + suffix),
+           F.avg(metres).alias("avg_meters_between_nodes" + suffix),
+           F.max(seconds).alias("max_seconds_between_nodes" + suffix),
+           F.max(metres).alias("max_meters_between_nodes" + suffix),
+           total.alias("total_nodes_distance_meters" + suffix),
+           F.round(total / G.METRES_PER_MILE, 1).alias("total_nodes_distance_miles" + suffix),
+           count.alias("nodes_count" + suffix)]
+    if with_percentiles:
+        pct = F.percentile(seconds, [p for _, p in GAP_PERCENTILES])
+        out += [pct[i].alias(stem + suffix) for i, (stem, _) in enumerate(GAP_PERCENTILES)]
+    return out
 
 
 def stat_columns(suffix: str = "") -> list[str]:
@@ -225,57 +247,82 @@ def stat_columns(suffix: str = "") -> list[str]:
     return [s + suffix for s in _STAT_STEMS]
 
 
-def track_stats(hops: DataFrame, key: str = KEY) -> DataFrame:
+def gap_percentiles(hops: DataFrame, key: str = KEY, phase_col: str | None = None) -> DataFrame:
+    """Exact interpolated percentiles of hop seconds per track, or per track and phase spread
+    into suffixed columns when ``phase_col`` is given, ranked in value buckets so that a track of
+    any length is spread over many tasks. Tracks without a hop are absent."""
+    stems = [s for s, _ in GAP_PERCENTILES]
+    fractions = [p for _, p in GAP_PERCENTILES]
+    if phase_col is None:
+        return AG.exact_percentiles(hops, [key], "seconds_between_nodes", fractions, stems)
+    per = AG.exact_percentiles(hops, [key, phase_col], "seconds_between_nodes", fractions, stems)
+    return per.groupBy(key).agg(*[
+        F.max(F.when(F.col(phase_col) == label, F.col(s))).alias(s + suffix)
+        for label, suffix in PHASES for s in stems])
+
+
+def track_stats(hops: DataFrame, key: str = KEY, spread: bool = False) -> DataFrame:
     """Twelve statistics per track: mean and max of hop seconds and metres, total metres and
-    miles (0.1), pings, and exact interpolated gap percentiles (NULL without hops)."""
+    miles (0.1), pings, and exact interpolated gap percentiles (NULL without hops).
+
+    Percentiles are computed within each track's aggregate unless ``spread`` asks for ranking
+    spread over many tasks, which any track beyond ``GROUP_LIMIT`` hops needs.
+    """
     s, m = F.col("seconds_between_nodes"), F.col("meters_between_nodes")
-    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""))
-    return _unpack_percentiles(out, "").select(key, *stat_columns())
+    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), "", not spread))
+    if spread:
+        out = out.join(gap_percentiles(hops, key), key, "left")
+    return out.select(key, *stat_columns())
 
 
-def _phase_aggs(phase_col: str) -> list[Column]:
+def _phase_aggs(phase_col: str, with_percentiles: bool) -> list[Column]:
     aggs = []
     for label, suffix in PHASES:
         hit = F.col(phase_col) == label
         aggs += _stats(F.when(hit, F.col("seconds_between_nodes")),
                        F.when(hit, F.col("meters_between_nodes")),
-                       F.sum(F.when(hit, 1)).cast("bigint"), suffix)
+                       F.sum(F.when(hit, 1)).cast("bigint"), suffix, with_percentiles)
     return aggs
 
 
-def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
+def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase",
+                     spread: bool = False) -> DataFrame:
     """The twelve track statistics for each phase, side by side, suffixed by phase.
 
-    A hop belongs to its later ping's phase. One aggregate pass; a phase without pings is NULL.
+    A hop belongs to its later ping's phase. One aggregate pass (plus the spread percentiles
+    when asked); a phase without pings is NULL.
     """
-    out = hops.groupBy(key).agg(*_phase_aggs(phase_col))
-    for _, suffix in PHASES:
-        out = _unpack_percentiles(out, suffix)
+    out = hops.groupBy(key).agg(*_phase_aggs(phase_col, not spread))
+    if spread:
+        out = out.join(gap_percentiles(hops, key, phase_col), key, "left")
     return out.select(key, *[c for _, suffix in PHASES for c in stat_columns(suffix)])
 
 
-def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
-    """Overall and per-phase statistics and ping density of each track, in one aggregate pass.
+def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase",
+                 spread: bool = False) -> DataFrame:
+    """Overall and per-phase statistics and ping density of each track, in one aggregate pass
+    (plus the spread percentiles when asked).
 
-    Density: ``percent_nodes_in`` (share of pings in commute or visit), and visit pings per
-    tracked visit mile (0.1) and, given ``visit_distance`` per ping row, per app mile.
+    Density: ``percent_nodes_in`` (share of pings in commute or visit), ``visit_nodes`` and
+    visit pings per tracked visit mile (rounded to 0.1 mile first).
     """
     s, m = F.col("seconds_between_nodes"), F.col("meters_between_nodes")
     p = F.col(phase_col)
     density = [F.sum(F.when(p.isin("commute", "visit"), 1).otherwise(0)).alias("__in"),
-               F.sum(F.when(p == "visit", 1)).alias("__visit"),
+               F.sum(F.when(p == "visit", 1)).alias("visit_nodes"),
                F.round(F.sum(F.when(p == "visit", m)) / G.METRES_PER_MILE, 1).alias("__visit_miles")]
-    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""), *_phase_aggs(phase_col), *density)
-    out = _unpack_percentiles(out, "")
-    for _, suffix in PHASES:
-        out = _unpack_percentiles(out, suffix)
-    visit_pings = F.col("__visit").cast("double")
+    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), "", not spread),
+                                *_phase_aggs(phase_col, not spread), *density)
+    if spread:
+        out = (out.join(gap_percentiles(hops, key), key, "left")
+               .join(gap_percentiles(hops, key, phase_col), key, "left"))
     out = out.withColumns({
         "percent_nodes_in": F.try_divide(F.col("__in").cast("double"), F.col("nodes_count")),
         "visit_nodes_count_over_sum_miles_between_visit_nodes": F.when(
-            F.col("__visit_miles") != 0, F.try_divide(visit_pings, F.col("__visit_miles"))),
+            F.col("__visit_miles") != 0,
+            F.try_divide(F.col("visit_nodes").cast("double"), F.col("__visit_miles"))),
     })
-    return out.drop("__in", "__visit_miles").withColumnRenamed("__visit", "visit_nodes")
+    return out.drop("__in", "__visit_miles")
 
 
 def approx_gap_percentiles(hops: DataFrame, key: str = KEY, accuracy: int = 10_000) -> DataFrame:

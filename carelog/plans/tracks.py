@@ -15,7 +15,6 @@ from carelog.functions import geo as G
 from carelog.functions import json as J
 from carelog.operators import events as EV
 from carelog.operators import tracks as TR
-from carelog.operators import windows as W
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
 from carelog.plans.reference import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
@@ -44,18 +43,18 @@ def track_hops(spark: SparkSession, root: str) -> DataFrame:
 
 def hop_angle(spark: SparkSession, root: str) -> DataFrame:
     """The planar angle at each ping between the vertical through it and the previous ping."""
-    p = _pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat")
-    p = p.withColumns({"__px": W.previous("lon", TR.KEY, TR.ORDER),
-                       "__py": W.previous("lat", TR.KEY, TR.ORDER)})
+    p = TR.with_previous_point(_pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat"),
+                               cols=("lon", "lat"), prefix="__p")
+    p = p.withColumnsRenamed({"__plon": "__px", "__plat": "__py"})
     return p.select("id", "visit_id",
                     G.plane_angle("lon", "lat", "__px", "__py").alias("angle_between_nodes"))
 
 
 def vincenty_track_hops(spark: SparkSession, root: str) -> DataFrame:
     """Hop lengths by Vincenty's iterated inverse formula, with the iterations it took."""
-    p = _pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat")
-    p = p.withColumns({"__px": W.previous("lon", TR.KEY, TR.ORDER),
-                       "__py": W.previous("lat", TR.KEY, TR.ORDER)})
+    p = TR.with_previous_point(_pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat"),
+                               cols=("lon", "lat"), prefix="__p")
+    p = p.withColumnsRenamed({"__plon": "__px", "__plat": "__py"})
     v = G.vincenty_udf(F.col("__px"), F.col("__py"), F.col("lon"), F.col("lat"))
     return p.withColumn("__v", v).select("id", "visit_id", F.col("__v.metres").alias("meters_vincenty"),
                                          F.col("__v.iterations").alias("iterations"))
@@ -118,9 +117,13 @@ def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     return TR.coverage_summary(TR.with_slices(_phased(spark, root)))
 
 
+def _spread(spark: SparkSession, root: str) -> bool:
+    return TR.has_group_over(_pings(spark, root, "visit_id"))
+
+
 def track_stats(spark: SparkSession, root: str) -> DataFrame:
     """Twelve gap and distance statistics per visit track."""
-    return TR.track_stats(_hops(spark, root))
+    return TR.track_stats(_hops(spark, root), spread=_spread(spark, root))
 
 
 def _phased_hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
@@ -131,7 +134,7 @@ def _phased_hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
 
 def phase_stats_wide(spark: SparkSession, root: str) -> DataFrame:
     """The twelve track statistics for each marker phase, as 48 suffixed columns."""
-    return TR.phase_stats_wide(_phased_hops(spark, root))
+    return TR.phase_stats_wide(_phased_hops(spark, root), spread=_spread(spark, root))
 
 
 def approx_gap_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +270,7 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
     coverage = TR.coverage_summary(TR.with_slices(hops))
-    report = TR.track_report(hops)
+    report = TR.track_report(hops, spread=TR.has_group_over(pings.select("visit_id")))
     mile = F.lit(G.METRES_PER_MILE)
     app_miles = F.col("visit_distance") / mile
     out = (cohort.join(bounds, "visit_id", "left").join(coverage, "visit_id", "left")

@@ -52,7 +52,8 @@ def stream_track_stats(spark: SparkSession, source: DataFrame, work: str,
     Every ping counts, resends included (a resend has its own id)."""
     cols = ["id", "visit_id", "inserted_at", "lon", "lat"]
     return incremental.run(source.select(*cols), "visit_id",
-                           lambda rows: TR.track_stats(TR.with_hops(rows)),
+                           lambda rows: TR.track_stats(TR.with_hops(rows),
+                                                       spread=TR.has_group_over(rows)),
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
                            unique=["id"], available_now=available_now)
 

@@ -199,7 +199,7 @@ def test_plane_angle(spark):
 
 def test_exact_percentiles_interpolate(spark):
     df = spark.createDataFrame([("k", 1.0), ("k", 2.0), ("k", None), ("k", 10.0)], "k string, v double")
-    r = AG.exact_percentiles(df, "k", "v", [0.1, 0.5], ["p10", "p50"]).collect()[0]
+    r = AG.exact_percentiles(df, ["k"], "v", [0.1, 0.5], ["p10", "p50"]).collect()[0]
     assert r.p10 == pytest.approx(1.2) and r.p50 == pytest.approx(2.0)
 
 
