@@ -52,3 +52,24 @@ select associate_type, count(x) as pairs,
              then covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) end, 2) as correlation
 from p group by associate_type
 """
+
+VISIT_CALENDAR_SQL = """
+with span as (select cast(min(scheduled_for) as date) as lo, cast(max(scheduled_for) as date) as hi from visits),
+days as (
+  select cast(x as date) as date
+  from span, generate_series(cast(lo as timestamp), cast(hi as timestamp), interval 1 day) t(x)
+)
+select date,
+  cast(date_trunc('week', date) as date) as week_date,
+  cast(date_trunc('month', date) as date) as month_date,
+  cast(date_trunc('quarter', date) as date) as quarter_date,
+  cast(date_trunc('year', date) as date) as year_date,
+  dayofmonth(date) as day_of_month,
+  strftime(date, '%a') as day_of_week,
+  weekofyear(date) as week_of_year,
+  month(date) as month,
+  strftime(date, '%b') as month_name,
+  quarter(date) as quarter,
+  year(date) as year
+from days
+"""
