@@ -248,3 +248,25 @@ def test_geodesic_udf_runs(spark):
     df = spark.createDataFrame([Row(a=0.0, b=0.0, c=0.001, d=0.0), Row(a=1.0, b=1.0, c=1.0, d=1.0)])
     out = df.select(G.vincenty_udf("a", "b", "c", "d").alias("v")).collect()
     assert round(out[0].v.metres, 3) == 111.319 and out[1].v.iterations == 0
+
+
+def test_column_set_operators(spark):
+    from carelog.operators import columns as C
+
+    df = spark.createDataFrame([(1, "a", True), (1, None, None), (2, "b", False)], "K int, Name string, F boolean")
+    assert C.select_except(df, ["name"]).columns == ["k", "f"]
+    flags = {r.K: r.any_f for r in C.any_flag(df, ["K"], F.col("F"), "any_f").collect()}
+    assert flags == {1: True, 2: False}
+    counts = {r.K: r.n for r in df.groupBy("K").agg(C.count_where(F.col("F")).alias("n")).collect()}
+    assert counts == {1: 1, 2: 0}
+
+
+def test_append_table_creates_then_appends(spark, scratch):
+    import os
+
+    from carelog.sources import writes
+
+    target = os.path.join(scratch, "t")
+    writes.append_table(spark, spark.range(2), target)
+    out = writes.append_table(spark, spark.range(2, 3), target)
+    assert sorted(r.id for r in out.collect()) == [0, 1, 2]
