@@ -1,13 +1,16 @@
 """Keyed tables kept current from a stream of rows that may arrive late, out of order or twice.
 
-Each micro-batch is appended, under its batch id, to a store of every row seen; then the result
-of every key the batch touched is recomputed from the store with the same batch operator that
-serves whole tables, and upserted into the result table. So the result always equals the batch
-definition over the rows consumed so far, whatever their arrival order.
+Each micro-batch is appended to a store of every row seen, partitioned by batch (and, when asked,
+by a hash bucket of the key, so that a batch touching few keys reads few buckets). The result of
+every key the batch touched is then recomputed from the store with the same batch operator that
+serves whole tables, and appended to the result log under the batch id. The current result is the latest row per key in that log.
+So the result always equals the batch definition over the rows consumed so far, whatever their
+arrival order, and each batch writes in proportion to what it touched.
 
 Progress is kept in the stream's checkpoint. A batch replayed after a failure appends its rows
-again; rows are unique by ``unique`` columns, so the copies collapse before computing, and the
-recomputed result rows equal the first attempt's. Nothing is lost or counted twice.
+again; rows are unique by ``unique`` columns, so store copies collapse before computing, and the
+replayed result rows equal the first attempt's, so the latest-per-key read is unchanged. Nothing
+is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,35 +20,58 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.sources import writes as WR
+from carelog.operators import windows as W
 
-#: Column of the store holding the batch a row arrived in.
+#: Store and result columns holding the arrival batch and the key's hash bucket.
 BATCH_COLUMN = "arrival_batch"
+BUCKET_COLUMN = "key_bucket"
+
+
+def _bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def run(source: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame], store: str,
-        result: str, checkpoint: str, unique: Sequence[str], available_now: bool = True):
+        result: str, checkpoint: str, unique: Sequence[str], available_now: bool = True,
+        buckets: int | None = None, cluster_by_key: bool = False):
     """Starts the stream; with ``available_now`` it processes what is there and stops.
 
     ``compute`` maps store rows of some keys to one result row per key; rows with equal
-    ``unique`` columns are copies and count once. Returns the started query.
+    ``unique`` columns are copies and count once. ``buckets`` partitions the store by a hash of
+    the key, worth it when batches touch a small share of the keys. ``cluster_by_key``
+    hash-partitions the rows by key before removing copies, so that a ``compute`` working per key
+    reuses that one exchange (only for keys whose rows fit one task). Returns the started query.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"{store}/{BATCH_COLUMN}={batch_id}"
-        batch.write.mode("append").parquet(part)
-        touched = spark.read.parquet(part).select(key).distinct()
-        rows = spark.read.parquet(store).drop(BATCH_COLUMN)
-        rows = rows.join(touched, key, "left_semi").dropDuplicates(list(unique))
-        fresh = compute(rows).withColumn("__batch", F.lit(batch_id).cast("bigint"))
-        WR.upsert_latest(spark, fresh, result, [key], "__batch")
+        if buckets:
+            batch.withColumn(BUCKET_COLUMN, _bucket(key, buckets)).write.mode("append") \
+                .partitionBy(BUCKET_COLUMN).parquet(part)
+        else:
+            batch.write.mode("append").parquet(part)
+        arrived = spark.read.parquet(part)
+        touched = arrived.select(key).distinct()
+        rows = spark.read.parquet(store)
+        if buckets:
+            hit = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
+            rows = rows.where(F.col(BUCKET_COLUMN).isin(hit)).drop(BUCKET_COLUMN)
+        rows = rows.drop(BATCH_COLUMN).join(touched, key, "left_semi")
+        if cluster_by_key:
+            rows = rows.repartition(key)
+        rows = rows.dropDuplicates(list(unique))
+        fresh = compute(rows)
+        fresh.write.mode("append").parquet(f"{result}/{BATCH_COLUMN}={batch_id}")
 
     writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_result(spark: SparkSession, result: str) -> DataFrame:
-    """The current result table, without bookkeeping columns."""
-    return WR.read_table(spark, result).drop("__batch")
+def read_result(spark: SparkSession, result: str, key: str) -> DataFrame:
+    """The current result: each key's row from its latest batch."""
+    log = spark.read.parquet(result)
+    cols = [c for c in log.columns if c != BATCH_COLUMN]
+    latest = W.latest_per_key(log, [key], [F.col(BATCH_COLUMN).desc()])
+    return latest.select(*cols)

@@ -20,9 +20,9 @@ STATE_COLUMNS = ("visit_id", "visit_status", "is_virtual", "favorite_workers_onl
 
 def current_visit_state(events: DataFrame, flags: DataFrame) -> DataFrame:
     """One row per visit: the after-event state of its last distinct event, its assignee and the
-    last event's id and time."""
+    last event's id and time. Rows equal in id are copies of one event and count once."""
     flagged = F.col("action") == "flagged"
-    log = events.distinct().select(
+    log = events.dropDuplicates(["visit_id", "id"]).select(
         "visit_id", F.col("id").alias("event_id"), "account_id", "action", "inserted_at",
         F.when(~flagged, F.col("data_after_change")).alias("dac"),
         F.when(~flagged, F.col("data_before_change")).alias("dbc"))
@@ -42,7 +42,8 @@ def stream_visit_state(spark: SparkSession, source: DataFrame, flags: DataFrame,
     """Keeps ``work``/result current from a stream of change-log rows; returns the query."""
     return incremental.run(source, "visit_id", lambda rows: current_visit_state(rows, flags),
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
-                           unique=["id"], available_now=available_now)
+                           unique=["visit_id", "id"], available_now=available_now,
+                           cluster_by_key=True)
 
 
 def stream_track_stats(spark: SparkSession, source: DataFrame, work: str,
@@ -72,7 +73,7 @@ def streaming_visit_state(spark: SparkSession, root: str, work: str | None = Non
     q = stream_visit_state(spark, _table_stream(spark, root, "visit_events"),
                            account_flags(spark, root), work)
     q.awaitTermination()
-    return incremental.read_result(spark, f"{work}/result")
+    return incremental.read_result(spark, f"{work}/result", "visit_id")
 
 
 def streaming_track_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -80,4 +81,4 @@ def streaming_track_stats(spark: SparkSession, root: str, work: str | None = Non
     work = work or fresh_dir(spark, "track_stats_stream")
     q = stream_track_stats(spark, _table_stream(spark, root, "pings"), work)
     q.awaitTermination()
-    return incremental.read_result(spark, f"{work}/result")
+    return incremental.read_result(spark, f"{work}/result", "visit_id")

@@ -35,9 +35,9 @@ def test_track_stats_stream_equals_batch(spark, data_dir, scratch):
     q = jobs.stream_track_stats(spark, _stream(spark, src, pings.schema), work)
     q.awaitTermination()
     # A restart finds nothing new and changes nothing.
-    before = incremental.read_result(spark, f"{work}/result").collect()
+    before = incremental.read_result(spark, f"{work}/result", "visit_id").collect()
     jobs.stream_track_stats(spark, _stream(spark, src, pings.schema), work).awaitTermination()
-    after = incremental.read_result(spark, f"{work}/result").collect()
+    after = incremental.read_result(spark, f"{work}/result", "visit_id").collect()
     assert sorted(before) == sorted(after)
     want = TR.track_stats(TR.with_hops(pings.select(*cols))).collect()
     got = [tuple(compare.norm(x) for x in r) for r in after]
@@ -54,6 +54,6 @@ def test_visit_state_stream_equals_batch(spark, data_dir, scratch):
     _split(events, src, 3)
     work = os.path.join(scratch, "work")
     jobs.stream_visit_state(spark, _stream(spark, src, events.schema), flags, work).awaitTermination()
-    got = [tuple(compare.norm(x) for x in r) for r in incremental.read_result(spark, f"{work}/result").collect()]
+    got = [tuple(compare.norm(x) for x in r) for r in incremental.read_result(spark, f"{work}/result", "visit_id").collect()]
     exp = [tuple(compare.norm(x) for x in r) for r in jobs.current_visit_state(events, flags).collect()]
     assert compare.same_rows(got, exp) == ([], [])
