@@ -256,11 +256,13 @@ def visit_flow_events(spark: SparkSession, root: str) -> DataFrame:
     df = _with_bonus(spark, root, df)
     return df.select(
         "visit_id", "event_id", "worker_episode", "worker_id_of_flow", "is_partner_handoff_flow",
-        "worker_id_of_event", "action", "actor", "actor_id", "event_source", "reason_code",
-        "reason_description",
+        "worker_id_of_event", "action", "actor", "actor_id", "event_source",
+        F.col("reason_code").alias("event_reason_code"),
+        F.col("reason_description").alias("event_reason_description"),
         "visit_status_at_event", "visit_status_after_event", "transpo_at_event",
         "transpo_after_event", "favorite_workers_only_at_event",
         "favorite_workers_only_after_event", "is_virtual_at_event", "is_virtual_after_event",
         "scheduled_for_at_event", "scheduled_for_after_event", "scheduled_rank",
-        "hrs_event_to_scheduled_for_at_event", "inserted_at", "updated_at", "event_valid_until",
+        "hrs_event_to_scheduled_for_at_event", F.col("inserted_at").alias("event_inserted_at"),
+        F.col("updated_at").alias("event_updated_at"), "event_valid_until",
         "vehicle_at_event", "priority_bonus_at_event")

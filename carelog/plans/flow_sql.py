@@ -6,7 +6,7 @@ both and compare. Shared steps are composed from the constants below.
 
 # Distinct change-log rows with their payloads (NULL when flagged or not valid JSON) and typed
 # payload fields.
-_FIELDS = r"""
+_CHANGE_LOG = r"""
 with ve as (select distinct * from visit_events),
 log as (
   select visit_id, id as event_id, account_id, worker_id, action, reason_code, reason_description,
@@ -14,7 +14,9 @@ log as (
          case when action <> 'flagged' and json_valid(data_after_change) then data_after_change end as a,
          case when action <> 'flagged' and json_valid(data_before_change) then data_before_change end as b
   from ve
-),
+)"""
+
+_FIELDS_T = r"""{log},
 fields as (
   select *,
     json_extract_string(a, '$.worker_id') as worker_id_dac,
@@ -25,7 +27,7 @@ fields as (
     case when json_type(a, '$.favorite_workers_only') = 'BOOLEAN'
          then json_extract_string(a, '$.favorite_workers_only') = 'true' end as favorite_workers_only_dac,
     case when regexp_full_match(json_extract_string(a, '$.scheduled_for'),
-                                '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                                '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?')
          then try_cast(json_extract_string(a, '$.scheduled_for') as timestamp) end as scheduled_for_dac,
     json_extract_string(a, '$.required_vehicle_type') as required_vehicle_type_dac,
     json_extract_string(b, '$.worker_id') as worker_id_dbc,
@@ -35,7 +37,7 @@ fields as (
 """
 
 # Filled state at and after each event.
-_STATE = _FIELDS + r""",
+_STATE_T = _FIELDS_T + r""",
 filled as (
   select *,
     last_value(visit_status_dac ignore nulls) over run as status_f,
@@ -44,7 +46,7 @@ filled as (
     last_value(scheduled_for_dac ignore nulls) over run as sched_f,
     last_value(worker_id_dac ignore nulls) over run as assignee_filled
   from fields
-  window run as (partition by visit_id order by inserted_at, event_id
+  window run as (partition by visit_id order by {order}
                  rows between unbounded preceding and current row)
 ),
 state as (
@@ -55,12 +57,12 @@ state as (
     coalesce(lag(sched_f) over seq, scheduled_for_dac) as scheduled_for_at_event,
     sched_f as scheduled_for_after_event
   from filled
-  window seq as (partition by visit_id order by inserted_at, event_id)
+  window seq as (partition by visit_id order by {order})
 )
 """
 
 # Actor of each event.
-_ACTOR = _STATE + r""",
+_ACTOR_T = _STATE_T + r""",
 acct as (
   select id,
     coalesce(case when json_valid(permissions)
@@ -83,26 +85,26 @@ actor as (
 """
 
 # Assignment episodes and their attribution.
-_EPISODES = _ACTOR + r""",
+_EPISODES_T = _ACTOR_T + r""",
 tagged as (
   select *,
     coalesce(worker_id_dac, case when action = 'partner_handoff' then 'ph-' || visit_partner_id_dac end) as tag
   from actor
 ),
 assigned as (
-  select *, last_value(tag ignore nulls) over (partition by visit_id order by inserted_at, event_id
+  select *, last_value(tag ignore nulls) over (partition by visit_id order by {order}
                                                 rows between unbounded preceding and current row) as assignee
   from tagged
 ),
 flagged as (
   select *,
-    case when assignee is distinct from lag(assignee) over (partition by visit_id order by inserted_at, event_id)
+    case when assignee is distinct from lag(assignee) over (partition by visit_id order by {order})
            or (visit_status_at_event = 'pending' and visit_status_after_event = 'accepted')
          then 1 else 0 end as flag
   from assigned
 ),
 ranked as (
-  select *, sum(flag) over (partition by visit_id order by inserted_at, event_id
+  select *, sum(flag) over (partition by visit_id order by {order}
                             rows between unbounded preceding and current row) as assignment_rank
   from flagged
 ),
@@ -116,10 +118,10 @@ episodes as (
 owned as (
   select *,
     coalesce(assignee, first_value(assignee ignore nulls) over (
-      partition by visit_id, worker_episode order by inserted_at, event_id
+      partition by visit_id, worker_episode order by {order}
       rows between current row and unbounded following)) as owner,
     last_value(coalesce(worker_id_dac, worker_id_dbc) ignore nulls) over (
-      partition by visit_id, worker_episode order by inserted_at, event_id
+      partition by visit_id, worker_episode order by {order}
       rows between unbounded preceding and current row) as w_filled
   from episodes
 ),
@@ -132,6 +134,13 @@ attributed as (
 )
 """
 
+
+_ORDER = "inserted_at, event_id"
+_FIELDS = _FIELDS_T.format(log=_CHANGE_LOG, order=_ORDER)
+_STATE = _STATE_T.format(log=_CHANGE_LOG, order=_ORDER)
+_ACTOR = _ACTOR_T.format(log=_CHANGE_LOG, order=_ORDER)
+_EPISODES = _EPISODES_T.format(log=_CHANGE_LOG, order=_ORDER)
+
 CHANGE_PAYLOAD_FIELDS_SQL = _FIELDS + """
 select event_id as id, visit_id, action, worker_id_dac, visit_partner_id_dac, visit_status_dac,
        is_virtual_dac, favorite_workers_only_dac, scheduled_for_dac, required_vehicle_type_dac,
@@ -312,3 +321,60 @@ select visit_id, visit_status_after_event as visit_status, is_virtual_after_even
 from episodes
 qualify row_number() over (partition by visit_id order by inserted_at desc, event_id desc) = 1
 """
+
+# The harmonized log of visits created after the cut-off, ordered across feeds.
+_FLOW_ORDER = "inserted_at, event_source, event_id, action"
+_FLOW_LOG = """
+with hl as (""" + EVENT_HARMONIZE_SQL + """),
+log as (
+  select visit_id, event_id, account_id, worker_id, action, event_source, reason_code,
+         reason_description, inserted_at, updated_at,
+         case when json_valid(dac) then dac end as a,
+         case when json_valid(dbc) then dbc end as b
+  from hl
+  where visit_id in (select id from visits where inserted_at > timestamp '2022-02-01 00:00:00')
+)"""
+
+VISIT_FLOW_EVENTS_SQL = _EPISODES_T.format(log=_FLOW_LOG, order=_FLOW_ORDER) + f""",
+tog as (
+  select *,
+    case when required_vehicle_type_dac is distinct from required_vehicle_type_dbc
+         then case when required_vehicle_type_dac is not null then 'Transpo' else 'Non-Transpo' end
+    end as transpo_dac
+  from attributed
+),
+tog2 as (
+  select *, coalesce(last_value(transpo_dac ignore nulls) over (
+              partition by visit_id order by {_FLOW_ORDER}
+              rows between unbounded preceding and current row), 'Non-Transpo') as transpo_after_event
+  from tog
+),
+flow as (
+  select *,
+    lag(transpo_after_event) over (partition by visit_id order by {_FLOW_ORDER}) as transpo_at_event,
+    sum(case when action = 'inserted' or scheduled_for_at_event is distinct from scheduled_for_after_event
+             then 1 else 0 end) over (partition by visit_id order by {_FLOW_ORDER}
+                                      rows between unbounded preceding and current row) as scheduled_rank,
+    (epoch(date_trunc('second', scheduled_for_at_event)) - epoch(date_trunc('second', inserted_at)))
+      / 3600.0 as hrs_event_to_scheduled_for_at_event,
+    coalesce(lead(inserted_at) over (partition by visit_id order by {_FLOW_ORDER}),
+             timestamp '2122-07-01 00:00:00') as event_valid_until
+  from tog2
+)
+select f.visit_id, f.event_id, f.worker_episode, f.worker_id_of_flow, f.is_partner_handoff_flow,
+  f.worker_id_of_event, f.action, f.actor, f.actor_id, f.event_source,
+  f.reason_code as event_reason_code, f.reason_description as event_reason_description,
+  f.visit_status_at_event, f.visit_status_after_event, f.transpo_at_event, f.transpo_after_event,
+  f.favorite_workers_only_at_event, f.favorite_workers_only_after_event, f.is_virtual_at_event,
+  f.is_virtual_after_event, f.scheduled_for_at_event, f.scheduled_for_after_event, f.scheduled_rank,
+  f.hrs_event_to_scheduled_for_at_event, f.inserted_at as event_inserted_at,
+  f.updated_at as event_updated_at, f.event_valid_until,
+  coalesce(v.vehicle, 'none') as vehicle_at_event,
+  cast(b.amount_in_cents as decimal(20, 2)) / 100 as priority_bonus_at_event
+from flow f
+left join worker_versions v
+  on v.worker_id = f.worker_id_of_flow
+ and f.inserted_at between v.valid_from and coalesce(v.valid_to, timestamp '2022-07-01 00:00:00')
+left join priority_bonuses b
+  on b.visit_id = f.visit_id and f.inserted_at between b.inserted_at and b.valid_until
+"""
