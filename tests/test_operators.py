@@ -270,3 +270,20 @@ def test_append_table_creates_then_appends(spark, scratch):
     writes.append_table(spark, spark.range(2), target)
     out = writes.append_table(spark, spark.range(2, 3), target)
     assert sorted(r.id for r in out.collect()) == [0, 1, 2]
+
+
+def test_like_any_redact_and_ordered_join(spark):
+    df = spark.createDataFrame([("g", 2, "Lat_x"), ("g", 1, "lon_y"), ("g", 3, None)], "g string, o int, c string")
+    flags = [r.f for r in df.orderBy("o").select(TX.like_any("c", ["lat%", "lon%"], ignore_case=True).alias("f")).collect()]
+    assert flags == [True, True, None]
+    assert [r.r for r in df.orderBy("o").select(TX.redact("c", "has").alias("r")).collect()] == ["has", "has", None]
+    r = df.groupBy("g").agg(AG.ordered_join("c", "o", ", ").alias("j")).collect()[0]
+    assert r.j == "lon_y, Lat_x"
+
+
+def test_date_dimension_parts(spark):
+    from carelog.operators.calendar import date_dimension
+
+    r = date_dimension(spark, dt.date(2024, 1, 3), 1).collect()[0]
+    assert (r.week_date, r.month_date, r.day_of_week, r.week_of_year, r.month_name, r.quarter) == (
+        dt.date(2024, 1, 1), dt.date(2024, 1, 1), "Wed", 1, "Jan", 1)
