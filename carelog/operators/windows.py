@@ -114,45 +114,53 @@ def rolling_mean(df: DataFrame, order: str, cols: Sequence[str], window: int, mi
     return out.orderBy(*[F.col(b).asc_nulls_first() for b in by], F.col(order).desc())
 
 
-def with_previous_spread(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-                         bucket: Column, prefix: str = "prev_") -> DataFrame:
-    """Adds ``prefix + c``: each column's value on the previous row of ``key`` in ``order``,
-    without gathering a key's rows into one task.
+def with_previous_spread(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
+                         cols: Sequence[str], bucket: Column, prefix: str = "prev_",
+                         following: bool = False) -> DataFrame:
+    """Adds ``prefix + c``: each column's value on the previous row of ``key`` in ``order``
+    (ascending, no NULLs), or on the next row with ``following``, without gathering a key's rows
+    into one task.
 
     Rows are cut into buckets that follow the order (``bucket`` must not decrease along it, such
-    as the hour of the first order column). The previous row is found within a bucket by a window
-    over (key, bucket); a bucket's first row takes the last row of the key's previous non-empty
+    as the hour of the first order column). The neighbour is found within a bucket by a window
+    over (key, bucket); a bucket's edge row takes the edge row of the key's adjacent non-empty
     bucket, found from one summary row per bucket. So a key spanning many buckets is spread over
     many tasks, and only the small per-bucket summary is windowed by key.
     """
-    b, first, prev = "__bucket", "__first_in_bucket", "__prev_bucket_last"
+    keys = [key] if isinstance(key, str) else list(key)
+    b, edge, near = "__bucket", "__edge_of_bucket", "__near_bucket_edge"
     rows = df.withColumn(b, bucket)
-    w = Window.partitionBy(key, b).orderBy(*order)
+    sort = [F.col(c).desc() for c in order] if following else [F.col(c) for c in order]
+    w = Window.partitionBy(*keys, b).orderBy(*sort)
     out = rows.withColumns({prefix + c: F.lag(c).over(w) for c in cols})
-    out = out.withColumn(first, F.row_number().over(w) == 1)
+    out = out.withColumn(edge, F.row_number().over(w) == 1)
     ordered_struct = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__v_{c}") for c in cols])
-    last = rows.groupBy(key, b).agg(F.max(ordered_struct).alias("__last"))
-    last = last.select(key, b, F.lag("__last").over(Window.partitionBy(key).orderBy(b)).alias(prev))
-    out = out.join(last, [key, b], "left")
-    out = out.withColumns({prefix + c: F.when(F.col(first), F.col(prev)[f"__v_{c}"])
+    pick = F.min if following else F.max
+    summary = rows.groupBy(*keys, b).agg(pick(ordered_struct).alias("__end"))
+    step = F.lead if following else F.lag
+    summary = summary.select(*keys, b, step("__end").over(Window.partitionBy(*keys).orderBy(b)).alias(near))
+    out = out.join(summary, [*keys, b], "left")
+    out = out.withColumns({prefix + c: F.when(F.col(edge), F.col(near)[f"__v_{c}"])
                            .otherwise(F.col(prefix + c)) for c in cols})
-    return out.drop(b, first, prev)
+    return out.drop(b, edge, near)
 
 
-def with_positions_spread(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
-                          first_name: str = "first_node", last_name: str = "last_node") -> DataFrame:
+def with_positions_spread(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
+                          bucket: Column, first_name: str = "first_node",
+                          last_name: str = "last_node") -> DataFrame:
     """Adds 1-based positions from the start and from the end of each key in ``order``, counted
     within buckets and offset by the sizes of the key's earlier buckets (see
     ``with_previous_spread`` for ``bucket``)."""
+    keys = [key] if isinstance(key, str) else list(key)
     b = "__bucket"
     rows = df.withColumn(b, bucket)
-    local = F.row_number().over(Window.partitionBy(key, b).orderBy(*order))
+    local = F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order))
     out = rows.withColumn("__local", local)
-    sizes = rows.groupBy(key, b).agg(F.count(F.lit(1)).alias("__n"))
-    run = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(key, b, F.coalesce(F.sum("__n").over(run), F.lit(0)).alias("__before"),
-                         F.sum("__n").over(Window.partitionBy(key)).alias("__total"))
-    out = out.join(sizes, [key, b], "left")
+    sizes = rows.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
+    run = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*keys, b, F.coalesce(F.sum("__n").over(run), F.lit(0)).alias("__before"),
+                         F.sum("__n").over(Window.partitionBy(*keys)).alias("__total"))
+    out = out.join(sizes, [*keys, b], "left")
     pos = F.col("__before") + F.col("__local")
     return (out.withColumns({first_name: pos.cast("bigint"),
                              last_name: (F.col("__total") - pos + 1).cast("bigint")})

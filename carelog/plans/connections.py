@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelog.functions import time as TM
 from carelog.operators import joins as JN
 from carelog.operators import windows as W
 from carelog.plans.cohorts import finished_in_person
@@ -30,22 +31,30 @@ def _band(n, cap: int = 3):
     return F.when(n >= cap, F.lit(f"≥{cap}")).otherwise(n.cast("string"))
 
 
+#: Width of the time buckets that spread one member's or pair's ordered visits over many tasks.
+BUCKET_SECONDS = 86400
+
+
 def pair_intervals(visits: DataFrame, open_end: dt.datetime = OPEN_END) -> DataFrame:
     """Each successful visit with a completion opens an interval that the member's next
-    successful completion (with any worker) closes; each carries the pair's running count and
-    the pair's next completion."""
-    pair_order = [F.col("completed_at").asc_nulls_last(), F.col("id")]
-    ranked = visits.withColumns({
-        "__count": F.row_number().over(W.ordered(list(PAIR), pair_order)).cast("bigint"),
-        "__next": W.following("completed_at", list(PAIR), pair_order),
-    })
-    done = ranked.where(F.col("completed_at").isNotNull())
-    member_order = [F.col("completed_at"), F.col("id")]
-    return done.select(
-        *PAIR, F.col("completed_at").alias("__lo"),
-        W.valid_until("completed_at", "member_id", member_order,
-                      F.lit(open_end).cast("timestamp_ntz")).alias("__hi"),
-        "__count", "__next")
+    successful completion (with any worker) closes; each carries its position among the pair's
+    visits by completion and the pair's next completion.
+
+    Visits without a completion sort last, so they change neither positions nor next
+    completions of the others and are left out here. Ordered work is spread over daily buckets,
+    so a member with a large share of all visits does not sit in one task."""
+    done = visits.where(F.col("completed_at").isNotNull()).select("id", *PAIR, "completed_at")
+    day = F.floor(TM.epoch_seconds("completed_at") / BUCKET_SECONDS)
+    order = ["completed_at", "id"]
+    out = W.with_positions_spread(done, list(PAIR), order, day, "__count", "__from_end")
+    out = W.with_previous_spread(out, list(PAIR), order, ["completed_at"], day, prefix="__pair_next_",
+                                 following=True)
+    out = W.with_previous_spread(out, "member_id", order, ["completed_at"], day,
+                                 prefix="__member_next_", following=True)
+    return out.select(*PAIR, F.col("completed_at").alias("__lo"),
+                      F.coalesce(F.col("__member_next_completed_at"),
+                                 F.lit(open_end).cast("timestamp_ntz")).alias("__hi"),
+                      "__count", F.col("__pair_next_completed_at").alias("__next"))
 
 
 def connection_metrics_view(spark: SparkSession, root: str) -> DataFrame:

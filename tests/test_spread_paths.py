@@ -79,3 +79,12 @@ def test_spread_lag_handles_a_single_long_track(spark):
                                  TR.time_bucket("inserted_at", 3600))
     got = {r.id: r.prev_lon for r in out.collect()}
     assert got == {i: (None if i == 0 else float(i - 1)) for i in range(400)}
+
+
+def test_spread_lead_equals_window_lead(spark, data_dir):
+    p = _pings(spark, data_dir)
+    w = Window.partitionBy("visit_id").orderBy("inserted_at", "id")
+    plain = p.select("id", F.lead("lat").over(w).alias("a"))
+    spread = W.with_previous_spread(p, "visit_id", ["inserted_at", "id"], ["lat"],
+                                    TR.time_bucket("inserted_at", 600), prefix="n_", following=True)
+    assert sorted(plain.collect()) == sorted(spread.select("id", F.col("n_lat").alias("a")).collect())
