@@ -61,7 +61,3 @@ def utc_wall_time(ts: Column | str) -> Column:
     """A zoned timestamp as the naive wall time in UTC, whatever the session zone is."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))
 
-
-def round_half_away(x: Column | str, digits: int) -> Column:
-    """Rounds a double half away from zero (Spark's ``round`` on its decimal spelling)."""
-    return F.round(_col(x), digits)

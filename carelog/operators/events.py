@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelog.functions import json as J
-from carelog.functions import text as TX
 from carelog.functions import time as TM
 from carelog.operators import windows as W
 

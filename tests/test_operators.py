@@ -287,3 +287,17 @@ def test_date_dimension_parts(spark):
     r = date_dimension(spark, dt.date(2024, 1, 3), 1).collect()[0]
     assert (r.week_date, r.month_date, r.day_of_week, r.week_of_year, r.month_name, r.quarter) == (
         dt.date(2024, 1, 1), dt.date(2024, 1, 1), "Wed", 1, "Jan", 1)
+
+
+def test_to_map_drops_null_keys_and_keeps_largest(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, None, "z"), (1, "b", None)],
+                               "e int, k string, v string")
+    r = AG.to_map(df, "e", "k", "v").collect()[0]
+    assert r.fields == {"a": "y", "b": None}
+
+
+def test_partitioned_query_source_needs_bounds(spark):
+    from carelog.sources.jdbc import read_query
+
+    with pytest.raises(ValueError):
+        read_query(spark, "jdbc:none", "select 1", partition_column="id")
