@@ -18,6 +18,7 @@ from carelog.operators import tracks as TR
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
 from carelog.plans.reference import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
+from carelog.session import cut_lineage
 from carelog.sources.tables import load
 
 #: The calendar day of the daily cohort jobs.
@@ -257,7 +258,8 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
     miles, marker counts and odometers, coverage, ping density and gap statistics overall and
     per phase. Visits without pings are kept with 0 pings.
 
-    Pings are read once; statistics and density come from one aggregate pass over the hops and
+    The cohort's pings are picked out of the ping table once and checkpointed, so the branches
+    below read only them; statistics and density come from one aggregate pass over the hops and
     coverage from a second, by slice."""
     cohort = visits.select(F.col("id").alias("visit_id"), F.col("worker_id"), "scheduled_for",
                            "associate_type", F.col("commute_started_at").alias("v_commute_started_at"),
@@ -267,6 +269,7 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
                            "visit_distance")
     pings = _pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat", "type", "odometer") \
         .join(cohort.select("visit_id"), "visit_id", "left_semi")
+    pings = cut_lineage(pings)
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
     coverage = TR.coverage_summary(TR.with_slices(hops))
@@ -316,6 +319,7 @@ def activity_types(spark: SparkSession, root: str, visits: DataFrame) -> DataFra
     pings = _pings(spark, root, "id", "visit_id", "account_id", "inserted_at", "lon", "lat", "type",
                    "odometer", "activity_type").join(visits.select(F.col("id").alias("visit_id")),
                                                      "visit_id", "left_semi")
+    pings = cut_lineage(pings)
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
     rolled = _activity(visits, hops, _ping_workers(spark, root))
