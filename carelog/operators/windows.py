@@ -165,3 +165,43 @@ def with_positions_spread(df: DataFrame, key: str | Sequence[str], order: Sequen
     return (out.withColumns({first_name: pos.cast("bigint"),
                              last_name: (F.col("__total") - pos + 1).cast("bigint")})
                .drop(b, "__local", "__before", "__total"))
+
+
+def running_sum_spread(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str],
+                       value: Column, bucket: Column, name: str) -> DataFrame:
+    """Adds ``name``: the running sum of ``value`` over each key in ``order`` up to the current
+    row, summed within buckets and offset by the totals of the key's earlier buckets (see
+    ``with_previous_spread`` for ``bucket``)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    b = "__bucket"
+    rows = df.withColumns({b: bucket, "__val": value})
+    local = F.sum("__val").over(Window.partitionBy(*keys, b).orderBy(*_cols(order))
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = rows.withColumn("__local", local)
+    totals = rows.groupBy(*keys, b).agg(F.sum("__val").alias("__t"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, b, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__before"))
+    out = out.join(totals, [*keys, b], "left")
+    return out.withColumn(name, F.col("__before") + F.col("__local")).drop(b, "__val", "__local", "__before")
+
+
+def next_value_spread(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str],
+                      value: Column, bucket: Column, name: str) -> DataFrame:
+    """Adds ``name``: the first non-null ``value`` at or after each row of its key in ``order``,
+    found within the row's bucket or, failing that, as the first non-null value of the key's
+    nearest later bucket that has one (see ``with_previous_spread`` for ``bucket``)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    b = "__bucket"
+    rows = df.withColumns({b: bucket, "__val": value})
+    back = Window.partitionBy(*keys, b).orderBy(*reversed_order(order)) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.withColumn("__local", F.last("__val", ignorenulls=True).over(back))
+    own = (rows.where(F.col("__val").isNotNull()).groupBy(*keys, b)
+           .agg(F.min(F.struct(*_cols(order), F.col("__val").alias("__v"))).alias("__own")))
+    later = Window.partitionBy(*keys).orderBy(F.col(b).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (rows.select(*keys, b).distinct().join(own, [*keys, b], "left")
+               .select(*keys, b, F.last(F.col("__own.__v"), ignorenulls=True).over(later).alias("__after")))
+    out = out.join(buckets, [*keys, b], "left")
+    return (out.withColumn(name, F.coalesce(F.col("__local"), F.col("__after")))
+            .drop(b, "__val", "__local", "__after"))

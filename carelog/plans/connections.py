@@ -86,20 +86,23 @@ def connection_metrics(spark: SparkSession, root: str, view: str = "connection_m
 
 def connection_state_by_pair(spark: SparkSession, root: str) -> DataFrame:
     """For each connection, the pair's successful visits completed by then and the pair's next
-    completion strictly after: an as-of lookup done as one sort per pair, not a pair product."""
+    completion strictly after: an as-of lookup done as one ordered pass per pair over visits and
+    connections together, spread over daily buckets, never a pair product."""
     conns = load(spark, root, "connections").select("id", *PAIR, "valid_from")
     visits = (finished_in_person(load(spark, root, "visits"))
               .where(F.col("completed_at").isNotNull()).select(*PAIR, "completed_at"))
     timeline = conns.select("id", *PAIR, F.col("valid_from").alias("__t"), F.lit(1).alias("__kind")) \
         .unionByName(visits.select(F.lit(None).cast("string").alias("id"), *PAIR,
                                    F.col("completed_at").alias("__t"), F.lit(0).alias("__kind")))
-    order = [F.col("__t"), F.col("__kind"), F.col("id")]
-    back = [F.col("__t").desc(), F.col("__kind").desc(), F.col("id").desc()]
+    # Visits at a connection's instant come before it, so they count as done by then and are
+    # not "after" it.
+    order = ["__t", "__kind", "id"]
     is_visit = F.col("__kind") == 0
-    timeline = timeline.withColumns({
-        "__n": F.sum(F.when(is_visit, 1).otherwise(0)).over(W.running(list(PAIR), order)),
-        "__next": F.min(F.when(is_visit, F.col("__t"))).over(W.running(list(PAIR), back)),
-    })
+    day = F.floor(TM.epoch_seconds("__t") / BUCKET_SECONDS)
+    timeline = W.running_sum_spread(timeline, list(PAIR), order, F.when(is_visit, 1).otherwise(0),
+                                    day, "__n")
+    timeline = W.next_value_spread(timeline, list(PAIR), order, F.when(is_visit, F.col("__t")),
+                                   day, "__next")
     return (timeline.where(F.col("__kind") == 1)
             .select("id", *PAIR, F.col("__t").alias("valid_from"),
                     F.when(F.col("__n") > 0, F.col("__n")).cast("bigint")

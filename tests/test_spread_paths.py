@@ -88,3 +88,16 @@ def test_spread_lead_equals_window_lead(spark, data_dir):
     spread = W.with_previous_spread(p, "visit_id", ["inserted_at", "id"], ["lat"],
                                     TR.time_bucket("inserted_at", 600), prefix="n_", following=True)
     assert sorted(plain.collect()) == sorted(spread.select("id", F.col("n_lat").alias("a")).collect())
+
+
+def test_spread_running_sum_and_next_value(spark, data_dir):
+    p = _pings(spark, data_dir).withColumn("m", F.when(F.col("type").isNotNull(), F.col("inserted_at")))
+    order = ["inserted_at", "id"]
+    run = Window.partitionBy("visit_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy("visit_id").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    plain = p.select("id", F.sum(F.col("type").isNotNull().cast("int")).over(run).alias("n"),
+                     F.first("m", ignorenulls=True).over(ahead).alias("nx"))
+    bucket = TR.time_bucket("inserted_at", 600)
+    spread = W.running_sum_spread(p, "visit_id", order, F.col("type").isNotNull().cast("int"), bucket, "n")
+    spread = W.next_value_spread(spread, "visit_id", order, F.col("m"), bucket, "nx")
+    assert sorted(plain.collect()) == sorted(spread.select("id", "n", "nx").collect())
