@@ -101,3 +101,25 @@ def test_spread_running_sum_and_next_value(spark, data_dir):
     spread = W.running_sum_spread(p, "visit_id", order, F.col("type").isNotNull().cast("int"), bucket, "n")
     spread = W.next_value_spread(spread, "visit_id", order, F.col("m"), bucket, "nx")
     assert sorted(plain.collect()) == sorted(spread.select("id", "n", "nx").collect())
+
+
+def test_approx_percentiles_within_rank_bound(spark, data_dir):
+    hops = TR.with_hops(_pings(spark, data_dir))
+    approx = {r.visit_id: r for r in TR.approx_gap_percentiles(hops).collect()}
+    values: dict = {}
+    for r in hops.select("visit_id", "seconds_between_nodes").collect():
+        values.setdefault(r.visit_id, [])
+        if r.seconds_between_nodes is not None:
+            values[r.visit_id].append(r.seconds_between_nodes)
+    assert set(approx) == set(values)
+    for vid, vals in values.items():
+        a = approx[vid]
+        assert a.hops == len(vals)
+        if not vals:
+            assert a.p50 is None
+            continue
+        vals.sort()
+        n = len(vals)
+        for p, got in ((0.1, a.p10), (0.25, a.p25), (0.5, a.p50), (0.75, a.p75), (0.9, a.p90)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)
