@@ -18,9 +18,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def naive(moment: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a wall-clock time, the same in every session time zone
+    (a Python datetime literal would pass through the zone of the Python process)."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a naive wall-clock time, computed from its calendar
+    fields so that no time zone (and no daylight-saving gap) enters, unlike Spark's timestamp
+    arithmetic, which applies the session zone to ``TIMESTAMP_NTZ`` values."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Whole microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return wall_micros(end) - wall_micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -30,7 +47,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970 of a naive timestamp, truncating the fraction."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.floor(wall_micros(ts) / F.lit(1_000_000))
 
 
 def boundaries_seconds(start: Column | str, end: Column | str) -> Column:
@@ -59,5 +76,5 @@ def tenths_of_minute(us: Column) -> Column:
 
 def utc_wall_time(ts: Column | str) -> Column:
     """A zoned timestamp as the naive wall time in UTC, whatever the session zone is."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), naive(_EPOCH))
 

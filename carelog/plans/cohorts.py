@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelog.functions.time import naive
+
 #: Visit states that count as finished.
 FINISHED_STATES = ("completed", "reviewed")
 
@@ -21,5 +23,4 @@ def scheduled_on(visits: DataFrame, day: dt.date, ts: str = "scheduled_for") ->
     Parquet scan can skip row groups."""
     lo = dt.datetime.combine(day, dt.time())
     hi = lo + dt.timedelta(days=1)
-    return visits.where((F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
-                        & (F.col(ts) < F.lit(hi).cast("timestamp_ntz")))
+    return visits.where((F.col(ts) >= naive(lo)) & (F.col(ts) < naive(hi)))

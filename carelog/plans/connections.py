@@ -53,7 +53,7 @@ def pair_intervals(visits: DataFrame, open_end: dt.datetime = OPEN_END) -> DataF
                                  prefix="__member_next_", following=True)
     return out.select(*PAIR, F.col("completed_at").alias("__lo"),
                       F.coalesce(F.col("__member_next_completed_at"),
-                                 F.lit(open_end).cast("timestamp_ntz")).alias("__hi"),
+                                 TM.naive(open_end)).alias("__hi"),
                       "__count", F.col("__pair_next_completed_at").alias("__next"))
 
 

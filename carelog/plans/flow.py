@@ -31,7 +31,7 @@ FLOW_ORDER = ("inserted_at", "event_source", "event_id", "action")
 
 
 def _ts(moment: dt.datetime) -> Column:
-    return F.lit(moment).cast("timestamp_ntz")
+    return TM.naive(moment)
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelog.functions.time import naive
 from carelog.operators import windows as W
 from carelog.plans import tracks as TP
 from carelog.plans.cohorts import finished_in_person
@@ -47,8 +48,7 @@ def days_back(df: DataFrame, ts: str, as_of: dt.date, start: int, end: int,
     start, end = day_range(start, end)
     lo = dt.datetime.combine(as_of - dt.timedelta(days=end - 1), dt.time())
     hi = dt.datetime.combine(as_of - dt.timedelta(days=start - 1), dt.time())
-    out = df.where((F.col(ts) >= F.lit(lo).cast("timestamp_ntz"))
-                   & (F.col(ts) < F.lit(hi).cast("timestamp_ntz")))
+    out = df.where((F.col(ts) >= naive(lo)) & (F.col(ts) < naive(hi)))
     return out.withColumn(name, F.datediff(F.lit(as_of), F.to_date(F.col(ts))).cast("int"))
 
 

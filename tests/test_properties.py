@@ -60,3 +60,18 @@ def test_assignment_ranks_never_decrease(spark, data_dir):
     w = Window.partitionBy("visit_id").orderBy("inserted_at", "event_id")
     steps = df.join(ve, "event_id").withColumn("prev", F.lag("assignment_rank").over(w))
     assert steps.where(F.col("assignment_rank") < F.col("prev")).count() == 0
+
+
+def test_naive_time_arithmetic_ignores_the_session_zone(spark):
+    from carelog.functions import time as TM
+
+    # 02:51 on 2022-03-13 does not exist in New York (clocks jump from 02:00 to 03:00).
+    df = spark.createDataFrame([("2022-03-13 02:51:30.5", "2022-03-15 17:45:00")], "a string, b string") \
+        .select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = df.select(TM.micros_between("a", "b").alias("us"), TM.boundaries_seconds("a", "b").alias("s")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (r.us, r.s) == (226_409_500_000, 226_410)
