@@ -1,4 +1,5 @@
-"""Physical plans: no pair products, no row-at-a-time Python, pruned scans and pushed filters."""
+"""Physical plans: no pair products, no row-at-a-time Python, no single-partition windows or
+exchanges, pruned scans and pushed filters."""
 
 import os
 
@@ -20,7 +21,7 @@ JOBS = [flow.visit_flow_events, flow.episode_attribution, status.member_status_t
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
 def test_no_pair_products_or_row_python(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.01")))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
         assert bad not in plan, bad
 
 
