@@ -12,7 +12,7 @@ from carelog.functions.time import naive
 from carelog.operators import windows as W
 from carelog.plans import tracks as TP
 from carelog.plans.cohorts import finished_in_person
-from carelog.session import fresh_dir
+from carelog.session import table_dir
 from carelog.sources import writes as WR
 from carelog.sources.tables import load
 
@@ -67,13 +67,15 @@ def location_metrics_load(spark: SparkSession, root: str, target: str | None = N
                           as_of: dt.date = AS_OF, start: int = 0, end: int = 1,
                           loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     """Computes location metrics for finished in-person visits scheduled in the day range,
-    stamps the batch and upserts it into the table at ``target`` keyed by visit."""
+    stamps the batch and upserts it into the table at ``target`` keyed by visit (by default the
+    lasting table for this source under the shared checkpoint folder, so daily runs accumulate
+    and a rerun changes nothing)."""
     visits = finished_in_person(days_back(load(spark, root, "visits"), "scheduled_for", as_of,
                                           start, end).drop("day_offset"))
     batch = TP.location_metrics(spark, root, visits)
     batch = WR.stamp_batch(batch, loaded_at, name="updated_at")
     batch = keep_last(batch, ["visit_id"], [F.col("updated_at").desc()])
-    target = target or fresh_dir(spark, "location_metrics")
+    target = target or table_dir(spark, "location_metrics", root)
     return WR.upsert_latest(spark, batch, target, ["visit_id"], "updated_at")
 
 
@@ -88,5 +90,5 @@ def activity_types_load(spark: SparkSession, root: str, target: str | None = Non
     batch = WR.stamp_batch(batch, loaded_at, name="updated_at")
     batch = keep_last(batch, list(ACTIVITY_KEYS), [F.col("last_node_inserted_at").desc_nulls_last(),
                                                    F.col("count").desc()])
-    target = target or fresh_dir(spark, "activity_types")
+    target = target or table_dir(spark, "activity_types", root)
     return WR.upsert_latest(spark, batch, target, list(ACTIVITY_KEYS), "updated_at")

@@ -62,3 +62,15 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def table_dir(spark: SparkSession, name: str, scope: str = "") -> str:
+    """The lasting folder of the table ``name`` under the shared root. ``scope`` (such as the
+    source folder) keeps tables built from different sources apart, so that reloading the same
+    source writes into the same table."""
+    suffix = ""
+    if scope:
+        import hashlib
+
+        suffix = "-" + hashlib.sha1(scope.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tables/{name}{suffix}"
