@@ -17,7 +17,7 @@ from carelog.operators import events as EV
 from carelog.operators import tracks as TR
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
-from carelog.plans.reference import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
+from carelog.plans.dimensions import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
 from carelog.session import cut_lineage
 from carelog.sources.tables import load
 

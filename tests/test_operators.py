@@ -229,6 +229,7 @@ def test_elapsed_time_and_rounding(spark):
 
 
 def test_text_helpers(spark):
+    # Comment text, recipient and account id are made up for the test.
     df = spark.createDataFrame([("late (vs_no_show) today", "Account cab-12 x", "  padded  ")],
                                "c string, r string, s string")
     r = df.select(TX.first_code("c").alias("code"), TX.id_after_prefix("r").alias("acct"),
