@@ -176,5 +176,7 @@ def keep_first_copies(docs: DataFrame, key: str, text: str = "text", words: int
         fingerprint(F.col(text), words).alias("fingerprint")), "marked")
     first = smallest_near_copy(marked.select("fingerprint", "member"), bits)
     kept = stored(first.select(F.col("first.place").alias("place")).distinct(), "kept")
-    return (marked.select("row", "member.place").join(kept, "place", "left_semi")
+    # the same plan at every size: texts are dealt out by place and meet a small set of longs
+    return (marked.select("row", "member.place")
+            .join(kept.hint("shuffle_hash"), "place", "left_semi")
             .select("row.*"))
