@@ -30,6 +30,8 @@ ARCHIVE_BYTES = 256 << 20
 #: Records at most this far apart are read together, up to a read of READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Bytes of records that one task reads on average.
+TASK_BYTES = 32 << 20
 
 INDEX = ("archive string, offset long, length long, page_id long, url string, digest string, "
          "record_type string")
@@ -190,5 +192,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                      for _, offset, length in group], schema)
 
     # an archive has a bounded size, so the records of one are no hot group
-    ranges = index.select("archive", "offset", "length").repartition("archive")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    ranges = index.select("archive", "offset", "length").repartition(
+        1 + size // TASK_BYTES, "archive")
     return ranges.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
