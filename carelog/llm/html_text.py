@@ -55,8 +55,9 @@ PRIOR_WORDS = 1000
 TAG_COST = 0.05
 #: Score of a word in a place that says nothing.
 UNDECIDED = 0.1
-#: No word counts for more than this.
-MOST = 2.0
+#: No word counts for more than the one or less than the other, so that a short notice does not
+#: part a text in two.
+MOST, LEAST = 2.0, -0.5
 #: Labelled pages that weights are learnt from.
 SAMPLE_PAGES = 2000
 
@@ -150,7 +151,7 @@ class Scorer:
         """Score of each word of a block: its worst surroundings decide, unless all are good."""
         found = [self.weight(place) for place in block.places]
         low, high = min(found, default=0.0), max(found, default=0.0)
-        return max(-MOST, low) if low < -0.5 else min(MOST, max(high, UNDECIDED))
+        return LEAST if low < LEAST else min(MOST, max(high, UNDECIDED))
 
     def main_text(self, html: str) -> str:
         """The blocks of the best stretch, one a line; '' if no stretch has a positive sum."""

@@ -77,20 +77,23 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     # one bad and one good page more than seen, so that no share is 0 or 1
     above = hosts.select("suffix").distinct().withColumn(
-        "prior", F.lit(((total.k or 0.0) + 1) / ((total.n or 0.0) + 2)))
-    for level, below in zip(LEVELS, [*LEVELS[1:], None]):
-        up = LEVELS[:LEVELS.index(level)]
+        "prior", F.lit(((total.k or 0.0) + 1) / ((total.n or 0.0) + 2))).withColumn(
+        "doubt", F.lit(0.0))
+    for place, level in enumerate(LEVELS):
+        up = LEVELS[:place]
         groups = stored(hosts.groupBy(level, *up).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
                         .join(above, up[-1] if up else level), level)
         strength = prior_strength(groups)
         alpha = F.col("k") + strength * F.col("prior")
         size = F.col("n") + strength
         share = alpha / size
-        deviation = F.sqrt(share * (1 - share) / (size + 1))
+        # chance among the group's own pages, and what is not sure about the level above
+        doubt = share * (1 - share) / (size + 1) + (strength / size) ** 2 * F.col("doubt")
         known = groups.select(level, share.alias("share"),
-                              (share - DEVIATIONS * deviation).alias("bound"))
-        above = known.select(level, F.col("share").alias("prior"))
-    return known
+                              (share - DEVIATIONS * F.sqrt(doubt)).alias("bound"),
+                              doubt.alias("doubt"))
+        above = known.select(level, F.col("share").alias("prior"), "doubt")
+    return known.drop("doubt")
 
 
 def prior_strength(groups: DataFrame) -> float:
