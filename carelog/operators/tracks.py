@@ -215,31 +215,15 @@ _STAT_STEMS = ("avg_seconds_between_nodes", "avg_meters_between_nodes", "max_sec
                "total_nodes_distance_miles", "nodes_count") + tuple(s for s, _ in GAP_PERCENTILES)
 
 
-#: Most values of one track that one task may hold to rank them exactly (a few tens of MB).
-GROUP_LIMIT = 2_000_000
-
-
-def has_group_over(df: DataFrame, key: str = KEY, limit: int = GROUP_LIMIT) -> bool:
-    """True when some ``key`` has more than ``limit`` rows. One small aggregate job, stopped at
-    the first such key; run it on the raw rows, not on derived ones."""
-    big = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > limit)
-    return len(big.limit(1).collect()) > 0
-
-
-def _stats(seconds: Column, metres: Column, count: Column, suffix: str,
-           with_percentiles: bool) -> list[Column]:
+def _stats(seconds: Column, metres: Column, count: Column, suffix: str) -> list[Column]:
     total = F.sum(metres)
-    out = [F.avg(seconds).alias("avg_seconds_between_nodes" + suffix),
-           F.avg(metres).alias("avg_meters_between_nodes" + suffix),
-           F.max(seconds).alias("max_seconds_between_nodes" + suffix),
-           F.max(metres).alias("max_meters_between_nodes" + suffix),
-           total.alias("total_nodes_distance_meters" + suffix),
-           F.round(total / G.METRES_PER_MILE, 1).alias("total_nodes_distance_miles" + suffix),
-           count.alias("nodes_count" + suffix)]
-    if with_percentiles:
-        pct = F.percentile(seconds, [p for _, p in GAP_PERCENTILES])
-        out += [pct[i].alias(stem + suffix) for i, (stem, _) in enumerate(GAP_PERCENTILES)]
-    return out
+    return [F.avg(seconds).alias("avg_seconds_between_nodes" + suffix),
+            F.avg(metres).alias("avg_meters_between_nodes" + suffix),
+            F.max(seconds).alias("max_seconds_between_nodes" + suffix),
+            F.max(metres).alias("max_meters_between_nodes" + suffix),
+            total.alias("total_nodes_distance_meters" + suffix),
+            F.round(total / G.METRES_PER_MILE, 1).alias("total_nodes_distance_miles" + suffix),
+            count.alias("nodes_count" + suffix)]
 
 
 def stat_columns(suffix: str = "") -> list[str]:
@@ -247,61 +231,52 @@ def stat_columns(suffix: str = "") -> list[str]:
     return [s + suffix for s in _STAT_STEMS]
 
 
-def gap_percentiles(hops: DataFrame, key: str = KEY, phase_col: str | None = None) -> DataFrame:
-    """Exact interpolated percentiles of hop seconds per track, or per track and phase spread
-    into suffixed columns when ``phase_col`` is given, ranked in value buckets so that a track of
-    any length is spread over many tasks. Tracks without a hop are absent."""
+def gap_percentiles(hops: DataFrame, key: str = KEY, phase_col: str | None = None,
+                    overall: bool = True) -> DataFrame:
+    """Exact interpolated percentiles of hop seconds per track: ``overall``, and for each phase in
+    suffixed columns when ``phase_col`` is given. All are ranked together, in value buckets, so a
+    track of any length is spread over many tasks. Tracks without a hop are absent."""
     stems = [s for s, _ in GAP_PERCENTILES]
     fractions = [p for _, p in GAP_PERCENTILES]
-    if phase_col is None:
-        return AG.exact_percentiles(hops, [key], "seconds_between_nodes", fractions, stems)
-    per = AG.exact_percentiles(hops, [key, phase_col], "seconds_between_nodes", fractions, stems)
+    phases = PHASES if phase_col else ()
+    scopes = ([F.lit("")] if overall else []) + ([F.col(phase_col)] if phase_col else [])
+    rows = hops.select(key, "seconds_between_nodes", F.explode(F.array(*scopes)).alias("__scope"))
+    per = AG.exact_percentiles(rows, [key, "__scope"], "seconds_between_nodes", fractions, stems)
     return per.groupBy(key).agg(*[
-        F.max(F.when(F.col(phase_col) == label, F.col(s))).alias(s + suffix)
-        for label, suffix in PHASES for s in stems])
+        F.max(F.when(F.col("__scope") == label, F.col(s))).alias(s + suffix)
+        for label, suffix in ([("", "")] if overall else []) + list(phases) for s in stems])
 
 
-def track_stats(hops: DataFrame, key: str = KEY, spread: bool = False) -> DataFrame:
+def track_stats(hops: DataFrame, key: str = KEY) -> DataFrame:
     """Twelve statistics per track: mean and max of hop seconds and metres, total metres and
-    miles (0.1), pings, and exact interpolated gap percentiles (NULL without hops).
-
-    Percentiles are computed within each track's aggregate unless ``spread`` asks for ranking
-    spread over many tasks, which any track beyond ``GROUP_LIMIT`` hops needs.
-    """
+    miles (0.1), pings, and exact interpolated gap percentiles (NULL without hops)."""
     s, m = F.col("seconds_between_nodes"), F.col("meters_between_nodes")
-    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), "", not spread))
-    if spread:
-        out = out.join(gap_percentiles(hops, key), key, "left")
-    return out.select(key, *stat_columns())
+    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""))
+    return out.join(gap_percentiles(hops, key), key, "left").select(key, *stat_columns())
 
 
-def _phase_aggs(phase_col: str, with_percentiles: bool) -> list[Column]:
+def _phase_aggs(phase_col: str) -> list[Column]:
     aggs = []
     for label, suffix in PHASES:
         hit = F.col(phase_col) == label
         aggs += _stats(F.when(hit, F.col("seconds_between_nodes")),
                        F.when(hit, F.col("meters_between_nodes")),
-                       F.sum(F.when(hit, 1)).cast("bigint"), suffix, with_percentiles)
+                       F.sum(F.when(hit, 1)).cast("bigint"), suffix)
     return aggs
 
 
-def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase",
-                     spread: bool = False) -> DataFrame:
+def phase_stats_wide(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
     """The twelve track statistics for each phase, side by side, suffixed by phase.
 
-    A hop belongs to its later ping's phase. One aggregate pass (plus the spread percentiles
-    when asked); a phase without pings is NULL.
+    A hop belongs to its later ping's phase; a phase without pings is NULL.
     """
-    out = hops.groupBy(key).agg(*_phase_aggs(phase_col, not spread))
-    if spread:
-        out = out.join(gap_percentiles(hops, key, phase_col), key, "left")
+    out = hops.groupBy(key).agg(*_phase_aggs(phase_col))
+    out = out.join(gap_percentiles(hops, key, phase_col, overall=False), key, "left")
     return out.select(key, *[c for _, suffix in PHASES for c in stat_columns(suffix)])
 
 
-def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase",
-                 spread: bool = False) -> DataFrame:
-    """Overall and per-phase statistics and ping density of each track, in one aggregate pass
-    (plus the spread percentiles when asked).
+def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase") -> DataFrame:
+    """Overall and per-phase statistics and ping density of each track.
 
     Density: ``percent_nodes_in`` (share of pings in commute or visit), ``visit_nodes`` and
     visit pings per tracked visit mile (rounded to 0.1 mile first).
@@ -311,11 +286,9 @@ def track_report(hops: DataFrame, key: str = KEY, phase_col: str = "phase",
     density = [F.sum(F.when(p.isin("commute", "visit"), 1).otherwise(0)).alias("__in"),
                F.sum(F.when(p == "visit", 1)).alias("visit_nodes"),
                F.round(F.sum(F.when(p == "visit", m)) / G.METRES_PER_MILE, 1).alias("__visit_miles")]
-    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), "", not spread),
-                                *_phase_aggs(phase_col, not spread), *density)
-    if spread:
-        out = (out.join(gap_percentiles(hops, key), key, "left")
-               .join(gap_percentiles(hops, key, phase_col), key, "left"))
+    out = hops.groupBy(key).agg(*_stats(s, m, F.count(F.lit(1)), ""),
+                                *_phase_aggs(phase_col), *density)
+    out = out.join(gap_percentiles(hops, key, phase_col), key, "left")
     out = out.withColumns({
         "percent_nodes_in": F.try_divide(F.col("__in").cast("double"), F.col("nodes_count")),
         "visit_nodes_count_over_sum_miles_between_visit_nodes": F.when(

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-import compare
 from carelog.operators import aggregates as AG
 from carelog.operators import tracks as TR
 from carelog.operators import windows as W
@@ -40,14 +39,19 @@ def test_spread_positions_equal_row_numbers(spark, data_dir):
     assert sorted(plain.collect()) == sorted(spread.collect())
 
 
-def test_spread_track_stats_equal_grouped(spark, data_dir):
+def test_gap_percentiles_equal_builtin(spark, data_dir):
     hops = TR.with_phases(TR.with_hops(_pings(spark, data_dir)))
-    a = [tuple(compare.norm(x) for x in r) for r in TR.track_stats(hops, spread=True).collect()]
-    b = [tuple(compare.norm(x) for x in r) for r in TR.track_stats(hops, spread=False).collect()]
-    assert compare.same_rows(a, b) == ([], [])
-    a = [tuple(compare.norm(x) for x in r) for r in TR.phase_stats_wide(hops, spread=True).collect()]
-    b = [tuple(compare.norm(x) for x in r) for r in TR.phase_stats_wide(hops, spread=False).collect()]
-    assert compare.same_rows(a, b) == ([], [])
+    seconds, fractions = F.col("seconds_between_nodes"), [p for _, p in TR.GAP_PERCENTILES]
+    scopes = [("", F.lit(True)), *((suffix, F.col("phase") == label) for label, suffix in TR.PHASES)]
+    want = {row[0]: row[1:] for row in hops.groupBy("visit_id").agg(*(
+        F.percentile(F.when(hit, seconds), fractions) for _, hit in scopes)).collect()}
+    got = TR.gap_percentiles(hops, phase_col="phase").collect()
+    for row in got:
+        for (suffix, _), expected in zip(scopes, want[row.visit_id]):
+            found = [row[stem + suffix] for stem, _ in TR.GAP_PERCENTILES]
+            assert expected is None and found == [None] * len(found) or all(
+                abs(a - b) <= 1e-9 * max(1, b) for a, b in zip(found, expected))
+    assert {row.visit_id for row in got} == {v for v, p in want.items() if p[0]}
 
 
 @settings(max_examples=8, deadline=None)
@@ -66,11 +70,6 @@ def test_exact_percentiles_equal_builtin(spark, rows):
         assert all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(got[k], want[k]))
 
 
-def test_group_limit_check(spark):
-    df = spark.createDataFrame([("a",)] * 5 + [("b",)], "visit_id string")
-    assert TR.has_group_over(df, limit=4) and not TR.has_group_over(df, limit=5)
-
-
 def test_spread_lag_handles_a_single_long_track(spark):
     base = dt.datetime(2022, 1, 1)
     rows = [(i, "v", base + dt.timedelta(minutes=7 * i), float(i), 0.0) for i in range(400)]
