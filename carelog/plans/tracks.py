@@ -8,19 +8,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelog.functions import geo as G
 from carelog.functions import json as J
+from carelog.functions.text import answer_flag
 from carelog.operators import events as EV
 from carelog.operators import tracks as TR
+from carelog.operators.windows import latest_per_key
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
 from carelog.plans.dimensions import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
 from carelog.session import cut_lineage
 from carelog.sources.tables import load
 
+#: The survey's question about driving, as ratings spell it.
+TRANSPORT_QUESTION = "Drove or ran an errand for the member"
+
 #: The calendar day of the daily cohort jobs.
 COHORT_DAY = dt.date(2022, 3, 15)
 
@@ -118,13 +123,9 @@ def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     return TR.coverage_summary(TR.with_slices(_phased(spark, root)))
 
 
-def _spread(spark: SparkSession, root: str) -> bool:
-    return TR.has_group_over(_pings(spark, root, "visit_id"))
-
-
 def track_stats(spark: SparkSession, root: str) -> DataFrame:
     """Twelve gap and distance statistics per visit track."""
-    return TR.track_stats(_hops(spark, root), spread=_spread(spark, root))
+    return TR.track_stats(_hops(spark, root))
 
 
 def _phased_hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
@@ -135,7 +136,7 @@ def _phased_hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
 
 def phase_stats_wide(spark: SparkSession, root: str) -> DataFrame:
     """The twelve track statistics for each marker phase, as 48 suffixed columns."""
-    return TR.phase_stats_wide(_phased_hops(spark, root), spread=_spread(spark, root))
+    return TR.phase_stats_wide(_phased_hops(spark, root))
 
 
 def approx_gap_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -240,17 +241,56 @@ def driving_context(spark: SparkSession, root: str) -> DataFrame:
         F.col("insurance_approved_by_id").isNotNull().alias("vi_approved"))
 
 
+def transport_answer(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit, whether its worker says they drove or ran an errand for the member: true, false,
+    or null without a clear answer. The newest rating counts; "no" wins over "yes" within it."""
+    answers = latest_per_key(load(spark, root, "visit_ratings"), "visit_id",
+                             [F.col("inserted_at").desc(), F.col("id").desc()])
+    said = answer_flag(F.upper("additional_tasks_completed"), TRANSPORT_QUESTION.upper())
+    visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"))
+    return visits.join(answers.select("visit_id", said.alias("transport_answer")), "visit_id", "left")
+
+
+def app_commute_miles(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit, the one-way commute that the app computed last."""
+    newest = latest_per_key(load(spark, root, "visit_map_distances"), "visit_id",
+                            [F.col("inserted_at").desc(), F.col("id").desc()])
+    return newest.select("visit_id", F.col("commute_miles_one_way").alias("commute_miles_app_calc"))
+
+
+def vehicle_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit with booked tasks: how many different ones need a vehicle, and whether the member's
+    business allows any of those."""
+    tasks = load(spark, root, "tasks").where("requires_vehicle").select(
+        F.col("id").alias("task_id"), "allowed_by")
+    home = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "member_id").join(
+        load(spark, root, "members").select(F.col("id").alias("member_id"), "business_id"),
+        "member_id")
+    booked = load(spark, root, "visit_tasks").select("visit_id", "task_id").distinct()
+    return (booked.join(tasks, "task_id").join(home, "visit_id", "left").groupBy("visit_id")
+            .agg(F.count("*").alias("vehicle_tasks_count"),
+                 F.bool_or(F.coalesce(F.array_contains("allowed_by", F.col("business_id")),
+                                      F.lit(False))).alias("business_allows_driving")))
+
+
+def vehicle_task_columns() -> list[Column]:
+    """What ``vehicle_tasks`` found; a visit without vehicle tasks has none and no permission."""
+    return [F.coalesce("vehicle_tasks_count", F.lit(0)).alias("vehicle_tasks_count"),
+            F.coalesce("business_allows_driving", F.lit(False)).alias("business_allows_driving")]
+
+
 def driving_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    """Each visit with its assigned worker's vehicle, licence label and insurance approval and its
-    member's business. Vehicle-task counts and business permissions need task tables that the
-    data does not carry, so they are not reported."""
+    """Each visit with its assigned worker's vehicle, licence label and insurance approval, its
+    member's business, the booked tasks that need a vehicle and whether the business allows one."""
     visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "worker_id",
                                                 "member_id", "scheduled_for")
     members = load(spark, root, "members").select(F.col("id").alias("__mid"), "business_id")
     out = (visits.join(driving_context(spark, root), "worker_id", "left")
-           .join(members, F.col("member_id") == F.col("__mid"), "left"))
+           .join(members, F.col("member_id") == F.col("__mid"), "left")
+           .join(vehicle_tasks(spark, root), "visit_id", "left"))
     return out.select("visit_id", "worker_id", "member_id", "scheduled_for", "vehicle",
-                      "dl_number_label", "vi_approved", "business_id")
+                      "dl_number_label", "vi_approved", "business_id",
+                      *vehicle_task_columns())
 
 
 def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataFrame:
@@ -273,11 +313,13 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
     coverage = TR.coverage_summary(TR.with_slices(hops))
-    report = TR.track_report(hops, spread=TR.has_group_over(pings.select("visit_id")))
+    report = TR.track_report(hops)
     mile = F.lit(G.METRES_PER_MILE)
     app_miles = F.col("visit_distance") / mile
     out = (cohort.join(bounds, "visit_id", "left").join(coverage, "visit_id", "left")
-           .join(report, "visit_id", "left"))
+           .join(report, "visit_id", "left")
+           .join(app_commute_miles(spark, root), "visit_id", "left")
+           .join(transport_answer(spark, root), "visit_id", "left"))
     stat_cols = TR.stat_columns()
     phase_cols = [c for _, suffix in TR.PHASES for c in TR.stat_columns(suffix)]
     return out.select(
@@ -287,7 +329,7 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
         "v_visit_completed_at", F.col("E").alias("complete_node_inserted_at"),
         "v_observed_duration_mins",
         ((F.col("start_odometer") - F.col("commute_odometer")) / mile).alias("commute_miles_odometer"),
-        app_miles.alias("in_visit_miles_app_calc"),
+        "commute_miles_app_calc", app_miles.alias("in_visit_miles_app_calc"),
         ((F.col("complete_odometer") - F.col("start_odometer")) / mile).alias("in_visit_miles_odometer"),
         F.col("commute_count").alias("commute_node_type_count"),
         F.col("start_count").alias("start_node_type_count"),
@@ -304,7 +346,7 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
         .alias("visit_nodes_count_over_visit_path_table_miles"),
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "nodes_count" else F.col(c)
           for c in stat_cols],
-        *phase_cols)
+        *phase_cols, "transport_answer")
 
 
 def visit_location_metrics(spark: SparkSession, root: str, day: dt.date = COHORT_DAY) -> DataFrame:
@@ -325,10 +367,13 @@ def activity_types(spark: SparkSession, root: str, visits: DataFrame) -> DataFra
     rolled = _activity(visits, hops, _ping_workers(spark, root))
     ctx = driving_context(spark, root).withColumnRenamed("worker_id", "__wid")
     out = rolled.join(ctx, F.col("worker_id") == F.col("__wid"), "left") \
-        .join(visits.select(F.col("id").alias("visit_id"), "visit_distance"), "visit_id", "left")
+        .join(visits.select(F.col("id").alias("visit_id"), "visit_distance"), "visit_id", "left") \
+        .join(vehicle_tasks(spark, root), "visit_id", "left") \
+        .join(transport_answer(spark, root), "visit_id", "left")
     return out.select("worker_id", "member_id", "visit_id", "vi_approved", "dl_number_label",
                       "vehicle", "activity_type", "part_of_visit", "first_node_inserted_at",
-                      "last_node_inserted_at", "count", "seconds", "meters", "visit_distance")
+                      "last_node_inserted_at", "count", "seconds", "meters", "visit_distance",
+                      *vehicle_task_columns(), "transport_answer")
 
 
 def visit_activity_types(spark: SparkSession, root: str, day: dt.date = COHORT_DAY) -> DataFrame:
