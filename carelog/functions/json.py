@@ -18,8 +18,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL for NULL or unparsable text."""
-    return F.try_parse_json(_col(text))
+    """JSON text to VARIANT; NULL for NULL or unparsable text.
+
+    Spark's parser stops after the first value. Read as the first of two array elements, text with
+    anything behind its value no longer gives exactly that value and the marker 0.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(", 0]")))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == "0")
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def text_field(variant: Column | str, key: str) -> Column:
@@ -46,7 +53,7 @@ def text_equals(text: Column | str, path: str, value: str) -> Column:
 
     JSON ``true`` and the string ``"true"`` both read as ``true``; ``"TRUE"`` does not.
     """
-    return F.coalesce(F.get_json_object(_col(text), path) == F.lit(value), F.lit(False))
+    return F.coalesce(F.try_variant_get(parse(text), path, "string") == F.lit(value), F.lit(False))
 
 
 def is_json_true(text: Column | str, key: str) -> Column:
@@ -56,4 +63,4 @@ def is_json_true(text: Column | str, key: str) -> Column:
 
 def has_value(text: Column | str, path: str) -> Column:
     """True when ``path`` holds a non-null JSON value (an empty string counts)."""
-    return F.get_json_object(_col(text), path).isNotNull()
+    return F.try_variant_get(parse(text), path, "string").isNotNull()
