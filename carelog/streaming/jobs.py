@@ -53,18 +53,18 @@ def stream_track_stats(spark: SparkSession, source: DataFrame, work: str,
     Every ping counts, resends included (a resend has its own id)."""
     cols = ["id", "visit_id", "inserted_at", "lon", "lat"]
     return incremental.run(source.select(*cols), "visit_id",
-                           lambda rows: TR.track_stats(TR.with_hops(rows),
-                                                       spread=TR.has_group_over(rows)),
+                           lambda rows: TR.track_stats(TR.with_hops(rows)),
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
                            unique=["id"], available_now=available_now)
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    # as a pattern, the path may be a folder of part files or a single file
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")
 
 
 def streaming_visit_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
