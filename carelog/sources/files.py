@@ -5,11 +5,15 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelog.sources import fs
+#: Keeps values as they are: white space at their edges, quotes and line breaks.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "escape": '"', "multiLine": "true"}
 
 #: How timestamps are spelled in exported JSON records.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -35,6 +39,16 @@ def _header(line: str, sep: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(line), delimiter=sep)))
 
 
+def first_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The first line and the path of every file with text under ``path``, found by one job."""
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .where("_metadata.file_block_start = 0 and value <> ''")
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.monotonically_increasing_id().alias("place"))
+             .groupBy("file").agg(F.min_by("value", "place").alias("line")))
+    return sorted((row.line, unquote(row.file)) for row in lines.collect())
+
+
 def read_csv_folder(spark: SparkSession, path: str, sep: str = ",", distinct: bool = False) -> DataFrame:
     """Unions every CSV file in a folder (and its sub-folders) by header name; values are text.
 
@@ -43,17 +57,15 @@ def read_csv_folder(spark: SparkSession, path: str, sep: str = ",", distinct: bo
     NULL. An empty field is NULL. Repeated rows are kept unless ``distinct``.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f in fs.list_data_files(spark, path):
-        line = fs.first_line(spark, f)
-        if line:
-            groups[_header(line, sep)].append(f)
+    for line, file in first_lines(spark, path):
+        groups[_header(line, sep)].append(file)
     if not groups:
         raise ValueError(f"no CSV files with a header under {path}")
     parts = []
     for header, files in sorted(groups.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
         parts.append(spark.read.schema(schema).option("header", True).option("sep", sep)
-                     .option("enforceSchema", True).csv(files))
+                     .option("enforceSchema", True).options(**CSV_TEXT).csv(files))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -66,7 +78,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     ``single_file`` writes one part file, for small reports only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).options(**CSV_TEXT).csv(path)
     return path
 
 
