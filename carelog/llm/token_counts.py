@@ -9,6 +9,7 @@ only the rest, each distinct one once.
 from __future__ import annotations
 
 import json
+import os
 import re
 
 from pyspark.sql import Column, SparkSession
@@ -22,8 +23,9 @@ from carelog.llm.text_udf import text_function
 CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
 #: The tokenizer file's own split pattern, for ASCII text.
 PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-#: Distinct chunks that one task keeps beside the proven strings.
-TABLE_CHUNKS = 200_000
+#: Distinct chunks that one task keeps beside the proven strings; beyond it, only those of the texts
+#: at hand stay.
+TABLE_CHUNKS = 400_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -50,13 +52,21 @@ class ChunkCounts:
     def learn(self, chunks: list[str]) -> None:
         """Adds the counts of unknown chunks: pre-tokens held whole count one, the tokenizer
         merges the others."""
-        parts = [PRE_TOKEN.findall(c.lower()) if c.isascii() and c.isprintable() else [c]
-                 for c in chunks]
-        rest = list({p for row in parts for p in row if p not in self.whole})
-        merged = {p: len(t.ids) for p, t in
-                  zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False))}
-        self.known.update((c, sum(merged.get(p, 1) for p in row))
-                          for c, row in zip(chunks, parts))
+        whole, known, merge = self.whole, self.known, {}
+        for chunk in chunks:
+            if not (chunk.isascii() and chunk.isprintable()):
+                merge[chunk] = [chunk]
+                continue
+            parts = PRE_TOKEN.findall(chunk.lower())
+            rest = [part for part in parts if part not in whole]
+            known[chunk] = len(parts) - len(rest)
+            if rest:
+                merge[chunk] = rest
+        rest = list(set().union(*merge.values()))
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        sizes = dict(zip(rest, map(len, found)))
+        for chunk, parts in merge.items():
+            known[chunk] = known.get(chunk, 0) + sum(map(sizes.__getitem__, parts))
 
     def count(self, texts: list[str]) -> list[int]:
         out, rows = [0] * len(texts), []
@@ -66,10 +76,11 @@ class ChunkCounts:
                 out[i] = len(self.special.findall(text))
                 text = self.special.sub(" ", text)
             rows.append(CHUNK.findall(text))
-        new = set().union(*rows) - self.known.keys()
+        met = set().union(*rows)
+        new = met - self.known.keys()
         if len(new) + len(self.known) > self.limit + len(self.whole):
-            self.known = dict(self.whole)
-            new = set().union(*rows) - self.known.keys()
+            # what these texts use again is likely to come back
+            self.known = self.whole | {c: self.known[c] for c in met - new}
         self.learn(list(new))
         return [n + sum(map(self.known.__getitem__, row)) for n, row in zip(out, rows)]
 
@@ -85,6 +96,8 @@ def token_count(text: Column, spark: SparkSession, tokenizer_json: str) -> Colum
         (tokenizer_json, whole_tokens(Tokenizer.from_str(tokenizer_json))))
 
     def build():
+        # Spark already runs a task on each core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         content, whole = shared.value
         return ChunkCounts(Tokenizer.from_str(content), whole).count
 
