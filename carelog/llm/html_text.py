@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from carelog.llm.sampling import hashed_sample
 from carelog.llm.text_udf import text_function
 
 #: A comment or declaration, an element whose content is no text, or a tag.
@@ -58,7 +59,7 @@ UNDECIDED = 0.1
 #: No word counts for more than the one or less than the other, so that a short notice does not
 #: part a text in two.
 MOST, LEAST = 2.0, -0.5
-#: Labelled pages that weights are learnt from.
+#: Pages that weights are learnt from.
 SAMPLE_PAGES = 2000
 
 
@@ -190,13 +191,12 @@ def labelled_words(html: str) -> list[dict]:
 
 
 def learnt_weights(pages: DataFrame, html: str = "html", bound: int = SAMPLE_PAGES) -> dict:
-    """Weights of places from at most ``bound`` labelled pages, chosen by their hash."""
+    """Weights of places from the labelled ones among about ``bound`` pages."""
     count = text_function(lambda: lambda texts: [labelled_words(text) for text in texts],
                           PLACE_WORDS)
     marked = F.col(html).rlike("(?i)<article|<main|articlebody")
-    rows = (pages.where(marked).select(F.col(html).alias("html"))
-            .orderBy(F.xxhash64("html"), "html").limit(bound)
-            .select(F.explode(count(F.col("html"))).alias("w"))
+    rows = (hashed_sample(pages, bound).where(marked)
+            .select(F.explode(count(F.col(html))).alias("w"))
             .groupBy("w.place").agg(F.sum("w.inside").alias("inside"),
                                     F.sum("w.outside").alias("outside")).collect())
     return {row.place: log_ratio(row.inside, row.outside, prior_weight(row.place)) for row in rows}

@@ -22,7 +22,7 @@ from carelog.llm.text_udf import text_function
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-#: Distinct marked words that one task keeps; beyond it the table starts anew.
+#: Distinct marked words that one task keeps; beyond it, only those of the texts at hand stay.
 TABLE_WORDS = 200_000
 
 PIECES = StructType([
@@ -51,10 +51,11 @@ class WordTable:
             return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
         rows = [MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
                 for text in texts]
-        new = set(chain.from_iterable(rows)) - self.ids.keys()
+        met = set(chain.from_iterable(rows))
+        new = met - self.ids.keys()
         if len(new) + len(self.ids) > self.limit:
-            self.ids = dict(self.start)
-            new = set(chain.from_iterable(rows)) - self.ids.keys()
+            # what these texts use again is likely to come back
+            self.ids = self.start | {word: self.ids[word] for word in met - new}
         words = list(new)
         for word, ids in zip(words, self.model.encode([w[1:] for w in words], num_threads=1)):
             self.ids[word] = array("i", ids).tobytes()

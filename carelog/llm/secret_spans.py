@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from carelog.llm.sampling import hashed_sample
 from carelog.llm.text_udf import text_function
 
 #: Known forms in order of rank: pattern, the group whose length counts, its least length. A match
@@ -42,12 +43,11 @@ SPANS = ArrayType(StructType([
 def labelled_samples(docs: DataFrame, text: str = "text", bound: int = SAMPLE_DOCS) -> DataFrame:
     """Strings (``text``) labelled ``random`` or not.
 
-    Ordinary ones are words of at most ``bound`` documents, alone and joined as in program names,
+    Ordinary ones are words of about ``bound`` documents, alone and joined as in program names,
     without secrets of known forms. Random ones are digests of the same words in base 64.
     """
     known = "|".join(pattern for pattern, _, _ in FORMS.values() if pattern != "[0-9a-f]+")
-    chosen = (docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-              .orderBy(F.xxhash64("text"), "text").limit(bound))
+    chosen = hashed_sample(docs, bound).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     bare = F.regexp_replace("text", f"{known}|[0-9a-f]{{24,}}", " ")
     words = F.array_distinct(F.regexp_extract_all(bare, F.lit("[A-Za-z]{3,}"), F.lit(0)))
     pairs = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.size(words)).alias("b"))
