@@ -51,6 +51,19 @@ def interval_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str
     return left.alias("l").join(right.alias("r"), cond, how)
 
 
+def attach_spread(rows: DataFrame, per_key: DataFrame, key: str, bucket: Column,
+                  how: str = "left") -> DataFrame:
+    """Adds the columns of ``per_key``, which has one row per ``key``, to every row of its key.
+
+    The values are first copied to each bucket that the key's rows fall into, and rows then meet them
+    on key and bucket together. So a key that holds a large share of all rows is spread over as many
+    tasks as it has buckets.
+    """
+    cut = rows.withColumn("__bucket", bucket)
+    held = cut.select(key, "__bucket").distinct().join(per_key, key)
+    return cut.join(held, [key, "__bucket"], how).drop("__bucket")
+
+
 def expand_days(df: DataFrame, lo: str, hi: str, as_of: Column, out: str = "date") -> DataFrame:
     """One row per day in ``[lo, hi)`` that is not after ``as_of``.
 

@@ -5,8 +5,8 @@ included. A hop joins a ping to the previous ping of its track. Marker pings (``
 ``commute``, ``start`` or ``complete``) cut a track into phases.
 
 Per-track figures are conditional aggregates in one ``groupBy`` pass (partial aggregation on the
-map side, so a huge track does not pile into one task before the exchange), joined back to pings
-on the track key where a per-ping value is needed.
+map side, so a huge track does not pile into one task before the exchange). Where pings need them,
+they meet them on track and time bucket, so a huge track does not pile into one task there either.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carelog.functions import geo as G
 from carelog.functions import time as TM
 from carelog.operators import aggregates as AG
+from carelog.operators import joins as JO
 from carelog.operators import windows as W
 
 KEY = "visit_id"
@@ -125,7 +126,7 @@ def with_phases(pings: DataFrame, bounds: DataFrame | None = None, key: str = KE
     """Labels each ping against its track's latest markers and keeps the bound columns."""
     if bounds is None:
         bounds = marker_bounds(pings, key, ts)
-    out = pings.join(bounds, key, "left")
+    out = JO.attach_spread(pings, bounds, key, time_bucket(ts))
     return out.withColumn(name, phase(F.col(ts), F.col("C"), F.col("S"), F.col("E")))
 
 

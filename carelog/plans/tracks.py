@@ -15,6 +15,7 @@ from carelog.functions import geo as G
 from carelog.functions import json as J
 from carelog.functions.text import answer_flag
 from carelog.operators import events as EV
+from carelog.operators import joins as JO
 from carelog.operators import tracks as TR
 from carelog.operators.windows import latest_per_key
 from carelog.plans.cohorts import finished_in_person, scheduled_on
@@ -98,7 +99,8 @@ def phase_by_events(spark: SparkSession, root: str) -> DataFrame:
     visits = finished_in_person(load(spark, root, "visits")).select(F.col("id").alias("visit_id"))
     events = load(spark, root, "visit_events").select("visit_id", "account_id", "action", "inserted_at")
     bounds = EV.milestones(visits, events, account_flags(spark, root))
-    p = _pings(spark, root, "id", "visit_id", "inserted_at").join(bounds, "visit_id")
+    p = JO.attach_spread(_pings(spark, root, "id", "visit_id", "inserted_at"), bounds, "visit_id",
+                         TR.time_bucket(), how="inner")
     label = TR.phase(F.col("inserted_at"), F.col("ve_commute_started_at"),
                      F.col("ve_visit_started_at"), F.col("ve_visit_completed_at"),
                      visit_inclusive=False)
@@ -196,16 +198,18 @@ def _ping_workers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _activity(cohort: DataFrame, phased_hops: DataFrame, workers: DataFrame) -> DataFrame:
-    p = phased_hops.join(cohort.select(F.col("id").alias("visit_id"), "member_id"), "visit_id")
-    p = p.join(workers.withColumnRenamed("account_id", "__acct"),
-               F.col("account_id") == F.col("__acct"), "left")
-    return (p.groupBy("visit_id", "worker_id", "member_id", "activity_type",
-                      F.col("phase").alias("part_of_visit"))
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.sum("seconds_between_nodes").alias("seconds"),
-                 F.sum("meters_between_nodes").alias("meters"),
-                 F.min("inserted_at").alias("first_node_inserted_at"),
-                 F.max("inserted_at").alias("last_node_inserted_at")))
+    # pings are summed up by device account first, so the joins meet a few rows for each visit
+    per_account = phased_hops.groupBy("visit_id", "account_id", "activity_type", "phase").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("seconds_between_nodes").alias("seconds"),
+        F.sum("meters_between_nodes").alias("meters"), F.min("inserted_at").alias("first"),
+        F.max("inserted_at").alias("last"))
+    return (per_account.join(cohort.select(F.col("id").alias("visit_id"), "member_id"), "visit_id")
+            .join(workers, "account_id", "left")
+            .groupBy("visit_id", "worker_id", "member_id", "activity_type",
+                     F.col("phase").alias("part_of_visit"))
+            .agg(F.sum("count").alias("count"), F.sum("seconds").alias("seconds"),
+                 F.sum("meters").alias("meters"), F.min("first").alias("first_node_inserted_at"),
+                 F.max("last").alias("last_node_inserted_at")))
 
 
 def activity_rollup(spark: SparkSession, root: str) -> DataFrame:
