@@ -62,11 +62,10 @@ def backward_fill(value: Column | str, key: Cols | Column | str, order: Cols | C
     return F.last(v, ignorenulls=True).over(running(key, reversed_order(order)))
 
 
-def previous(value: Column | str, key: Cols | Column | str, order: Cols | Column | str,
-             default: Column | None = None) -> Column:
-    """The previous row's ``value``; ``default`` (NULL) on the first row of the key."""
+def previous(value: Column | str, key: Cols | Column | str, order: Cols | Column | str) -> Column:
+    """The previous row's ``value``; NULL on the first row of the key."""
     v = _cols(value)[0]
-    return F.lag(v, 1, default).over(ordered(key, order))
+    return F.lag(v, 1).over(ordered(key, order))
 
 
 def following(value: Column | str, key: Cols | Column | str, order: Cols | Column | str) -> Column:

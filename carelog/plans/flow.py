@@ -17,6 +17,7 @@ from carelog.functions import text as TX
 from carelog.functions import time as TM
 from carelog.operators import events as EV
 from carelog.operators import joins as JN
+from carelog.operators import windows as W
 from carelog.plans.cohorts import finished_in_person
 from carelog.sources.tables import load
 
@@ -40,7 +41,8 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     Rows are hash-partitioned by visit first, so removing repeats and every later window by visit
     share that one exchange.
     """
-    ve = load(spark, root, "visit_events").repartition("visit_id").distinct()
+    # events of one id are copies, so payloads that a job does not need are never read or compared
+    ve = load(spark, root, "visit_events").repartition("visit_id").dropDuplicates(["visit_id", "id"])
     flagged = F.col("action") == "flagged"
     return ve.select(
         "visit_id", F.col("id").alias("event_id"), "account_id", "worker_id", "action",
@@ -118,6 +120,27 @@ def episode_attribution(spark: SparkSession, root: str) -> DataFrame:
                                          "worker_id_of_event")
 
 
+def assignment_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How each assignment of a visit began, how long it lasted and how it ended, the time before
+    the first assignment (episode 0) included."""
+    df = EV.schedule_episodes(_episodes(spark, root))
+    closing = {"worker_id_of_flow": "worker_id_of_flow",
+               "is_partner_handoff_flow": "is_partner_handoff_flow", "action": "closing_action",
+               "actor": "closing_actor", "visit_status_after_event": "closing_status",
+               "hrs_event_to_scheduled_for_at_event": "hrs_to_schedule_at_close"}
+    last = F.max_by(F.struct(*(F.col(c).alias(name) for c, name in closing.items())),
+                    F.struct("inserted_at", "event_id"))
+    out = df.groupBy("visit_id", "worker_episode").agg(
+        F.count(F.lit(1)).alias("events"), F.min("inserted_at").alias("first_event_at"),
+        F.max("inserted_at").alias("last_event_at"), last.alias("last"))
+    handed_on = W.following("first_event_at", "visit_id", "worker_episode")
+    held = TM.seconds_between("first_event_at", handed_on) / F.lit(3600.0)
+    return out.select("visit_id", "worker_episode", "last.worker_id_of_flow",
+                      "last.is_partner_handoff_flow", "events", "first_event_at", "last_event_at",
+                      held.alias("hours_held"), "last.closing_action", "last.closing_actor",
+                      "last.closing_status", "last.hrs_to_schedule_at_close")
+
+
 def event_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Each change is valid until the visit's next change, the last one for a century."""
     df = EV.with_validity(change_log(spark, root), _ts(AS_OF))

@@ -13,6 +13,7 @@ from carelog.operators import windows as W
 from carelog.plans import tracks as TP
 from carelog.plans.cohorts import finished_in_person
 from carelog.session import table_dir
+from carelog.sources import batches as BA
 from carelog.sources import writes as WR
 from carelog.sources.tables import load
 
@@ -68,15 +69,15 @@ def location_metrics_load(spark: SparkSession, root: str, target: str | None = N
                           loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     """Computes location metrics for finished in-person visits scheduled in the day range,
     stamps the batch and upserts it into the table at ``target`` keyed by visit (by default the
-    lasting table for this source under the shared checkpoint folder, so daily runs accumulate
-    and a rerun changes nothing)."""
+    lasting table for this source in the warehouse, so daily runs accumulate and a rerun changes
+    nothing)."""
     visits = finished_in_person(days_back(load(spark, root, "visits"), "scheduled_for", as_of,
                                           start, end).drop("day_offset"))
     batch = TP.location_metrics(spark, root, visits)
     batch = WR.stamp_batch(batch, loaded_at, name="updated_at")
     batch = keep_last(batch, ["visit_id"], [F.col("updated_at").desc()])
     target = target or table_dir(spark, "location_metrics", root)
-    return WR.upsert_latest(spark, batch, target, ["visit_id"], "updated_at")
+    return BA.upsert_latest(spark, batch, target, ["visit_id"], "updated_at")
 
 
 def activity_types_load(spark: SparkSession, root: str, target: str | None = None,
@@ -91,4 +92,14 @@ def activity_types_load(spark: SparkSession, root: str, target: str | None = Non
     batch = keep_last(batch, list(ACTIVITY_KEYS), [F.col("last_node_inserted_at").desc_nulls_last(),
                                                    F.col("count").desc()])
     target = target or table_dir(spark, "activity_types", root)
-    return WR.upsert_latest(spark, batch, target, list(ACTIVITY_KEYS), "updated_at")
+    return BA.upsert_latest(spark, batch, target, list(ACTIVITY_KEYS), "updated_at")
+
+
+def archive_pings(spark: SparkSession, pings: DataFrame, target: str, batch: int) -> DataFrame:
+    """Appends a batch of GPS readings to the archive at ``target``, stored by day, and returns the
+    archive. Readings already stored stay as they are; a batch stored before adds nothing."""
+    dated = pings.withColumn("ping_date", F.to_date("inserted_at"))
+    # gathers each day's readings into few files, and parts a day that is too large for one task
+    dealt = dated.hint("rebalance", "ping_date")
+    return BA.append_once(spark, dealt, target, batch, ["ping_date"]).select(
+        *pings.columns, "ping_date", "batch")

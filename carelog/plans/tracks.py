@@ -384,3 +384,61 @@ def visit_activity_types(spark: SparkSession, root: str, day: dt.date = COHORT_D
     """Activity types for the finished in-person visits scheduled on ``day``."""
     visits = finished_in_person(scheduled_on(load(spark, root, "visits"), day))
     return activity_types(spark, root, visits)
+
+
+def worker_mileage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Miles of each worker and month, commuting and during visits, by the app, the odometer and the
+    GPS track. Each sums the finished in-person visits that have it."""
+    visits = finished_in_person(load(spark, root, "visits")).where("worker_id is not null").select(
+        F.col("id").alias("visit_id"), "worker_id",
+        F.trunc("scheduled_for", "month").alias("month"))
+    tracked = _phased_hops(spark, root).groupBy("visit_id").agg(*(
+        (F.sum(F.when(F.col("phase") == phase, F.col("meters_between_nodes"))) / G.METRES_PER_MILE)
+        .alias(name) for phase, name in (("commute", "commute_miles_gps"),
+                                         ("visit", "in_visit_miles_gps"))))
+    app = app_commute_miles(spark, root).withColumnRenamed("commute_miles_app_calc",
+                                                           "commute_miles_app")
+    driven = odometer_mileage(spark, root).select(
+        "visit_id", "commute_miles_odometer", "in_visit_miles_odometer",
+        F.col("in_visit_miles_app_calc").alias("in_visit_miles_app"))
+    out = visits.join(app, "visit_id", "left").join(driven, "visit_id", "left").join(
+        tracked, "visit_id", "left")
+    return out.groupBy("worker_id", "month").agg(
+        F.count(F.lit(1)).alias("visits"),
+        *(F.sum(f"{part}_miles_{by}").alias(f"{part}_miles_{by}")
+          for part in ("commute", "in_visit") for by in ("app", "odometer", "gps")))
+
+
+def driven_visit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Finished in-person visits on which a device recorded driving during the visit, beside what
+    speaks for or against it: vehicle, licence (as a label only), insurance approval, booked tasks,
+    the business's permission and the worker's own answer."""
+    visits = finished_in_person(load(spark, root, "visits")).select(
+        F.col("id").alias("visit_id"), "member_id")
+    driving = (_phased_hops(spark, root, "account_id", "activity_type")
+               .where("phase = 'visit' and activity_type = 'in_vehicle'")
+               .groupBy("visit_id", "account_id")
+               .agg(F.count(F.lit(1)).alias("driving_pings"),
+                    F.sum("seconds_between_nodes").alias("driving_seconds"),
+                    F.sum("meters_between_nodes").alias("driving_meters")))
+    owners = latest_per_key(load(spark, root, "worker_versions"), "account_id",
+                            [F.col("valid_from").desc(), F.col("snapshot_id").desc()]).select(
+        "account_id", "vehicle",
+        F.when(J.has_value("applicant_data", LICENCE_PATH), F.lit(LICENCE_LABEL))
+        .alias("dl_number_label"),
+        F.col("insurance_approved_by_id").isNotNull().alias("has_insurance_approval"))
+    tasks = load(spark, root, "tasks").where("requires_vehicle")
+    booked = (load(spark, root, "visit_tasks")
+              .join(tasks.select(F.col("id").alias("task_id"), F.lit(1).alias("needs")), "task_id", "left")
+              .groupBy("visit_id").agg(F.count("needs").alias("tasks_requiring_vehicle")))
+    allowing = tasks.select(F.explode("allowed_by").alias("business_id")).distinct().withColumn(
+        "allowed", F.lit(True))
+    permission = load(spark, root, "members").join(allowing, "business_id", "left").select(
+        F.col("id").alias("member_id"),
+        F.coalesce("allowed", F.lit(False)).alias("business_allows_driving"))
+    return (driving.join(visits, "visit_id").join(owners, "account_id", "left")
+            .join(booked, "visit_id", "left").join(permission, "member_id", "left")
+            .join(transport_answer(spark, root), "visit_id", "left")
+            .select("visit_id", "account_id", "driving_pings", "driving_seconds", "driving_meters",
+                    "vehicle", "dl_number_label", "has_insurance_approval",
+                    "tasks_requiring_vehicle", "business_allows_driving", "transport_answer"))

@@ -7,6 +7,7 @@ lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -65,12 +66,12 @@ def cut_lineage(df):
 
 
 def table_dir(spark: SparkSession, name: str, scope: str = "") -> str:
-    """The lasting folder of the table ``name`` under the shared root. ``scope`` (such as the
-    source folder) keeps tables built from different sources apart, so that reloading the same
-    source writes into the same table."""
-    suffix = ""
-    if scope:
-        import hashlib
-
-        suffix = "-" + hashlib.sha1(scope.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tables/{name}{suffix}"
+    """The lasting folder of the table ``name``: under ``spark.carelog.tables`` if that is set, else
+    in the session's warehouse. Both outlive the application, unlike its checkpoints.
+
+    ``scope`` (such as the source folder) keeps tables built from different sources apart, so that
+    reloading the same source writes into the same table."""
+    suffix = "-" + hashlib.sha1(scope.encode()).hexdigest()[:12] if scope else ""
+    root = spark.conf.get("spark.carelog.tables", None) or (
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/carelog")
+    return f"{root.rstrip('/')}/{name}{suffix}"

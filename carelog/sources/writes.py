@@ -1,10 +1,10 @@
-"""Table sinks: append, replace, keyed upsert and views.
+"""Table sinks: append, replace and views.
 
 A table is a folder of numbered versions, each a complete Parquet dataset::
 
     target/version-00000001/   target/version-00000002/   ...
 
-Replacing or upserting writes the next version beside the current one and only then makes it
+Replacing writes the next version beside the current one and only then makes it
 current (a version counts once Spark's job commit has written its ``_SUCCESS`` marker). So a job
 never overwrites the data it is reading, and a failed write leaves the current version intact.
 Old versions stay for readers that are still using them.
@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.operators import windows as W
 from carelog.sources import fs
 
 _PREFIX = "version-"
@@ -79,24 +78,6 @@ def append_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-                  version: str) -> DataFrame:
-    """Appends ``batch`` and keeps, per key, the row with the latest ``version`` (NULL last);
-    ties go to the incoming batch. Rows missing from the batch are kept. Loading the same batch
-    twice leaves the table as it was. Returns the new current version."""
-    flag = "__incoming"
-    incoming = batch.withColumn(flag, F.lit(1))
-    path = current_path(spark, target)
-    if path is not None:
-        existing = spark.read.parquet(path).withColumn(flag, F.lit(0))
-        rows = existing.unionByName(incoming)
-    else:
-        rows = incoming
-    order = [F.col(version).desc_nulls_last(), F.col(flag).desc()]
-    latest = W.latest_per_key(rows, list(keys), order).drop(flag)
-    return replace_table(spark, latest, target, sort_within=keys)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publishes ``df`` as a temporary view called ``name`` and returns the view."""
     df.createOrReplaceTempView(name)

@@ -17,6 +17,9 @@ from carelog.streaming import incremental
 STATE_COLUMNS = ("visit_id", "visit_status", "is_virtual", "favorite_workers_only", "scheduled_for",
                  "assignee", "last_event_id", "last_event_at")
 
+#: Parts of the row store by visit; a micro-batch reads only those of its visits.
+KEY_BUCKETS = 16
+
 
 def current_visit_state(events: DataFrame, flags: DataFrame) -> DataFrame:
     """One row per visit: the after-event state of its last distinct event, its assignee and the
@@ -42,7 +45,7 @@ def stream_visit_state(spark: SparkSession, source: DataFrame, flags: DataFrame,
     """Keeps ``work``/result current from a stream of change-log rows; returns the query."""
     return incremental.run(source, "visit_id", lambda rows: current_visit_state(rows, flags),
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
-                           unique=["visit_id", "id"], available_now=available_now,
+                           unique=["visit_id", "id"], available_now=available_now, buckets=KEY_BUCKETS,
                            cluster_by_key=True)
 
 
@@ -55,7 +58,7 @@ def stream_track_stats(spark: SparkSession, source: DataFrame, work: str,
     return incremental.run(source.select(*cols), "visit_id",
                            lambda rows: TR.track_stats(TR.with_hops(rows)),
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
-                           unique=["id"], available_now=available_now)
+                           unique=["id"], available_now=available_now, buckets=KEY_BUCKETS)
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelog.sources import files, writes
+from carelog.sources import batches, files, writes
 
 
 def _write(path, text):
@@ -49,9 +49,9 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     schema = "k string, v long, payload string"
     first = spark.createDataFrame([("a", None, "a0"), ("b", 1, "b1")], schema)
     second = spark.createDataFrame([("a", 1, "a1"), ("a", 2, "a2")], schema)
-    writes.upsert_latest(spark, first, target, ["k"], "v")
-    once = writes.upsert_latest(spark, second, target, ["k"], "v")
-    twice = writes.upsert_latest(spark, second, target, ["k"], "v")
+    batches.upsert_latest(spark, first, target, ["k"], "v")
+    once = batches.upsert_latest(spark, second, target, ["k"], "v")
+    twice = batches.upsert_latest(spark, second, target, ["k"], "v")
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted((r.k, r.payload) for r in twice.collect()) == [("a", "a2"), ("b", "b1")]
 
@@ -59,8 +59,8 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
 def test_upsert_ties_go_to_the_incoming_batch(spark, scratch):
     target = os.path.join(scratch, "table")
     schema = "k string, v long, payload string"
-    writes.upsert_latest(spark, spark.createDataFrame([("a", 1, "old")], schema), target, ["k"], "v")
-    out = writes.upsert_latest(spark, spark.createDataFrame([("a", 1, "new")], schema), target, ["k"], "v")
+    batches.upsert_latest(spark, spark.createDataFrame([("a", 1, "old")], schema), target, ["k"], "v")
+    out = batches.upsert_latest(spark, spark.createDataFrame([("a", 1, "new")], schema), target, ["k"], "v")
     assert [r.payload for r in out.collect()] == ["new"]
 
 
@@ -86,3 +86,21 @@ def test_day_range_rejects_empty_or_negative(spark):
     with pytest.raises(ValueError):
         day_range(-1, 2)
     assert backfill_range(dt.date(2022, 5, 31), dt.date(2022, 5, 29)) == (2, 3)
+
+
+def test_a_load_writes_only_its_batch_and_compaction_keeps_the_table(spark, scratch):
+    target = os.path.join(scratch, "table")
+    schema = "k string, v long"
+    batches.upsert_latest(spark, spark.createDataFrame([("a", 1), ("b", 1)], schema), target, ["k"], "v")
+    table = batches.upsert_latest(spark, spark.createDataFrame([("a", 2)], schema), target, ["k"], "v")
+    assert spark.read.parquet(os.path.join(target, "level=0", "load=2")).count() == 1
+    packed = batches.compact(spark, target, ["k"], "v")
+    assert sorted(packed.collect()) == sorted(table.collect()) == [("a", 2), ("b", 1)]
+    assert batches.current_level(spark, target) == (1, [3])
+
+
+def test_a_batch_is_appended_once(spark, scratch):
+    target = os.path.join(scratch, "table")
+    for batch in (1, 2, 2):
+        out = batches.append_once(spark, spark.range(3), target, batch)
+    assert out.count() == 6 and batches.current_level(spark, target) == (0, [1, 2])
