@@ -179,7 +179,11 @@ PLACE_WORDS = ArrayType(StructType([
 
 
 def labelled_words(html: str) -> list[dict]:
-    """Words inside and outside the marked main text of a page by place; none if it marks none."""
+    """Words inside and outside the marked main text of a page by place; none if it marks none.
+
+    A name that holds both, such as a wrapper's around the whole page, is no sign against main text,
+    however long the comments are: its words outside count for no more than those inside.
+    """
     found = blocks(html)
     if not any(block.main for block in found):
         return []
@@ -187,7 +191,8 @@ def labelled_words(html: str) -> list[dict]:
     for block in found:
         for place in block.places:
             counts.setdefault(place, [0, 0])[not block.main] += block.words
-    return [{"place": p, "inside": a, "outside": b} for p, (a, b) in counts.items()]
+    return [{"place": p, "inside": a, "outside": min(a, b) if a else b}
+            for p, (a, b) in counts.items()]
 
 
 def learnt_weights(pages: DataFrame, html: str = "html", bound: int = SAMPLE_PAGES) -> dict:
