@@ -40,11 +40,24 @@ SPANS = ArrayType(StructType([
     StructField("end", LongType())]), False)
 
 
+def plain_strings(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The distinct strings (``text``) of all documents that have the shape of candidates and are no
+    secrets: no known form is in them, and digits only end the parts that signs divide, where in
+    random strings they lie scattered."""
+    signs = "+/_=-"
+    found = docs.select(F.explode(F.regexp_extract_all(
+        text, F.lit(f"(?<![A-Za-z0-9{signs}]){CANDIDATE}"), F.lit(0))).alias("text")).distinct()
+    known = "|".join(pattern for pattern, _, _ in FORMS.values() if pattern != "[0-9a-f]+")
+    return found.where(~F.col("text").rlike(f"{known}|[0-9a-f]{{24,}}")
+                       & ~F.col("text").rlike("[0-9][A-Za-z]"))
+
+
 def labelled_samples(docs: DataFrame, text: str = "text", bound: int = SAMPLE_DOCS) -> DataFrame:
     """Strings (``text``) labelled ``random`` or not.
 
-    Ordinary ones are words of about ``bound`` documents, alone and joined as in program names,
-    without secrets of known forms. Random ones are digests of the same words in base 64.
+    Ordinary ones are the plain strings of all documents and, as these can be few, words of about
+    ``bound`` documents joined as in program names, constants, paths and ids, without secrets of
+    known forms. Random ones are digests of the same words in base 64.
     """
     known = "|".join(pattern for pattern, _, _ in FORMS.values() if pattern != "[0-9a-f]+")
     chosen = hashed_sample(docs, bound).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -52,19 +65,32 @@ def labelled_samples(docs: DataFrame, text: str = "text", bound: int = SAMPLE_DO
     words = F.array_distinct(F.regexp_extract_all(bare, F.lit("[A-Za-z]{3,}"), F.lit(0)))
     pairs = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.size(words)).alias("b"))
     two = chosen.select(F.inline(pairs).alias("a", "b")).where("b is not null")
+    short = lambda word, size: F.substring(word, 1, size)
+    number = F.pmod(F.xxhash64("a"), F.lit(10_000)).cast("string")
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), number.cast("int")), "yyyy/MM/dd")
     return two.select(F.inline(F.array(*(
         F.struct(value.alias("text"), F.lit(random).alias("random")) for value, random in (
             (F.concat("a", F.initcap("b")), False),
             (F.concat_ws("_", "a", "b"), False),
             (F.concat("a", F.lower("b")), False),
-            (F.base64(F.unhex(F.sha2("a", 256))), True))))))
+            (F.upper(F.concat_ws("_", "a", "b", number)), False),
+            (F.concat_ws("/", "a", day, "b"), False),
+            (F.concat_ws("/", short("a", 2), short("b", 3), F.concat(short("a", 1), short(number, 2)),
+                         short("b", 1), short("a", 3)), False),
+            (F.concat(F.lower(short("a", 3)), F.initcap("b"), F.initcap(short("a", 2)),
+                      F.initcap(short("b", 4))), False),
+            (F.concat_ws("-", "a", number, "b"), False),
+            (F.regexp_replace(F.md5("a"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), False),
+            (F.base64(F.unhex(F.sha2("a", 256))), True)))))
+    ).unionByName(plain_strings(docs, text).withColumn("random", F.lit(False)))
 
 
 def pair_ratios(samples: DataFrame) -> dict[str, float]:
     """Log-likelihood ratio of each pair of characters, random strings over ordinary ones.
 
     Only counts of pairs reach the driver, and there are at most two for each pair of the 66
-    characters that candidates have. A pair not seen counts as seen once in either model.
+    characters that candidates have. A pair not seen counts as seen once in either model. The same
+    character again never speaks for chance, so that a blank of underscores or a rule is none.
     """
     letters = "A-Za-z0-9+/_=-"
     counts = (samples.select("random", F.explode(F.transform(
@@ -81,8 +107,9 @@ def pair_ratios(samples: DataFrame) -> dict[str, float]:
     def likelihood(random: bool, a: str, b: str) -> float:
         return log((seen.get((random, a + b), 0) + 1) / (first.get((random, a), 0) + len(alphabet)))
 
-    return {a + b: likelihood(True, a, b) - likelihood(False, a, b)
-            for a in alphabet for b in alphabet}
+    ratios = {a + b: likelihood(True, a, b) - likelihood(False, a, b)
+              for a in alphabet for b in alphabet}
+    return ratios | {a + a: min(ratios[a + a], 0.0) for a in alphabet}
 
 
 def find_spans(text: str, ratios: dict[str, float]) -> list[tuple[int, int, str]]:
