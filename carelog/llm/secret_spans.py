@@ -8,6 +8,7 @@ tells which of the two a string more likely comes from. Both are trained from la
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,8 @@ KINDS = [*FORMS, "random"]
 PATTERNS = {kind: (re.compile(pattern, re.ASCII), group, least)
             for kind, (pattern, group, least) in FORMS.items()}
 #: Strings that the Markov models judge.
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+LEAST_CHARS = 20
+CANDIDATE = f"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}"
 #: Least log-likelihood ratio of a random string: it must outweigh how rare secrets are.
 LEAST_RATIO = 8.0
 #: Documents that ordinary identifiers are sampled from.
@@ -112,6 +114,16 @@ def pair_ratios(samples: DataFrame) -> dict[str, float]:
     return ratios | {a + a: min(ratios[a + a], 0.0) for a in alphabet}
 
 
+def best_ratio(string: str, ratios: dict[str, float]) -> float:
+    """Log-likelihood ratio of a candidate, or of its best stretch of ``LEAST_CHARS`` or more, so that
+    a long name before a secret does not hide it. A stretch must also outweigh how many there are."""
+    sums = [0.0, *accumulate(map(ratios.__getitem__, map("".join, zip(string, string[1:]))))]
+    starts = len(string) - LEAST_CHARS + 1
+    lowest = accumulate(sums[:starts], min)
+    best = max(end - start for end, start in zip(sums[LEAST_CHARS - 1:], lowest))
+    return max(sums[-1], best - log(starts * (starts + 1) / 2))
+
+
 def find_spans(text: str, ratios: dict[str, float]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, in order of start and rank of kind. Random strings that
     overlap a known form are left to it."""
@@ -123,8 +135,7 @@ def find_spans(text: str, ratios: dict[str, float]) -> list[tuple[int, int, str]
     for m in re.finditer(CANDIDATE, text):
         if any(start < m.end() and m.start() < end for start, end in known):
             continue
-        string = m[0]
-        if sum(map(ratios.__getitem__, map("".join, zip(string, string[1:])))) >= LEAST_RATIO:
+        if best_ratio(m[0], ratios) >= LEAST_RATIO:
             found.append((m.start(), len(PATTERNS), m.end()))
     return [(start, end, KINDS[rank]) for start, rank, end in sorted(found)]
 
