@@ -28,8 +28,9 @@ SHARES = {
     "repeat_share": 0.3,
     "word_length": 10.0,
 }
-#: How many times the distance between the quartiles a share may lie above the upper one.
-SPREAD = 5.0
+#: How many times the distance between the lower quartile and the median a share may lie above the
+#: median. In even distributions this is five times the distance of the quartiles above the upper one.
+SPREAD = 11.0
 #: Documents a source needs for limits of its own.
 LEAST_ROWS = 200
 
@@ -90,6 +91,9 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def limits(counted: DataFrame, by: tuple[str, str]) -> DataFrame:
     """One row for each pair of values of ``by``, with the highest usual value of every share.
 
+    Limits come from the lower half of each share, which bad documents do not reach as long as they are
+    less than half of a source.
+
     Sketches are aggregated once per pair; those of the language and of all documents are merges of
     these.
     """
@@ -110,8 +114,8 @@ def limits(counted: DataFrame, by: tuple[str, str]) -> DataFrame:
         sketch = (F.when(F.col("n") >= LEAST_ROWS, F.col(share))
                   .when(F.col("n_language") >= LEAST_ROWS, F.col(f"{share}_language"))
                   .otherwise(F.col(f"{share}_all")))
-        lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (upper + F.greatest(SPREAD * (upper - lower), F.lit(slack))).alias(f"{share}_limit")
+        lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        return (middle + F.greatest(SPREAD * (middle - lower), F.lit(slack))).alias(f"{share}_limit")
 
     return stored(wide.select(*by, *(limit(s, slack) for s, slack in SHARES.items())), "limits")
 
