@@ -17,6 +17,26 @@ from pyspark.sql import functions as F
 from carelog.llm.storage import stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Suffixes of two labels under which anyone can register a domain, by country.
+SHARED_SUFFIXES = {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+    "br": "art blog com eco edu gov ind jus net org", "cn": "ac com edu gov net org",
+    "co": "com edu gov net org", "cy": "ac com gov net org", "ec": "com edu gob net org",
+    "eg": "com edu gov net org", "gr": "com edu gov net org", "gt": "com edu gob net org",
+    "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac biz co go my net or sch web",
+    "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net nic org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or pe re",
+    "lk": "com edu gov net org", "ma": "ac co gov net org", "mx": "com edu gob net org",
+    "my": "com edu gov net org", "ng": "com edu gov net org", "np": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi kiwi maori net org school", "pe": "com edu gob net org",
+    "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov info net org",
+    "pt": "com edu gov org", "py": "com edu gov net org", "ro": "com info org", "rs": "ac co edu gov org",
+    "sa": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in net or",
+    "tr": "av bel biz com edu gen gov k12 net org web", "tw": "com edu gov idv net org",
+    "tz": "ac co go ne or", "ua": "com edu gov in kiev net org", "ug": "ac co go ne or",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org",
+    "ve": "co com edu gob net org", "vn": "ac com edu gov net org", "za": "ac co edu gov net org web",
+}
 #: Levels from the widest to the narrowest.
 LEVELS = ["suffix", "domain", "host"]
 #: A host is blocked if its share of bad pages is surely above this.
@@ -59,9 +79,14 @@ def by_rules(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def with_levels(pages: DataFrame) -> DataFrame:
-    """Adds the registered domain (the last two labels of ``host``) and the suffix (the last)."""
-    return pages.withColumns({"domain": F.substring_index("host", ".", -2),
-                              "suffix": F.substring_index("host", ".", -1)})
+    """Adds the suffix of ``host`` (its last label, or the last two for shared suffixes such as co.uk)
+    and the registered domain, which has one label more."""
+    two = F.substring_index("host", ".", -2)
+    shared = two.isin([f"{name}.{country}" for country, names in SHARED_SUFFIXES.items()
+                       for name in names.split()])
+    return pages.withColumns({
+        "domain": F.when(shared, F.substring_index("host", ".", -3)).otherwise(two),
+        "suffix": F.when(shared, two).otherwise(F.substring_index("host", ".", -1))})
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:

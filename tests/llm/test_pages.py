@@ -51,3 +51,11 @@ def test_few_labels_say_little(spark):
         spark.createDataFrame(rows, "host string, bad boolean")).collect()}
     assert known["new.org"].bound < 0.5 < known["h0.org"].bound
     assert known["h1.org"].share < 0.1
+
+
+def test_subdomains_share_the_reputation_of_a_domain_under_a_shared_suffix(spark):
+    rows = [(f"s{i}.spam.co.uk", True) for i in range(200)]
+    rows += [(f"www.h{i}.co.uk", False) for i in range(300) for _ in range(10)]
+    known = {r.host: r.bound for r in host_reputation(
+        spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert known["s0.spam.co.uk"] > 0.5 > known["www.h0.co.uk"]
