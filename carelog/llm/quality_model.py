@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelog.llm.quality_rules import words_of
+from carelog.llm.sampling import hashed_sample
 from carelog.llm.storage import stored
 
 #: The most documents the scorer is trained on.
@@ -119,16 +120,16 @@ def quality_scores(docs: DataFrame, key: str, text: str = "text",
     """For each row of ``docs`` its key, ``p_good`` by the votes, ``score`` by the linear scorer (both
     from 0 to 1) and ``kept``: whether the score is 0.5 or more.
 
-    The scorer learns from at most about ``bound`` documents, picked by a hash of their text; votes
-    and scores cover every document whole. Null and empty texts have no words and share one score.
+    The scorer learns from at most about ``bound`` documents, picked by a hash of key and text, so
+    that copies do not come in together; votes and scores cover every document whole. Null and empty texts have no words and share one score.
     With no documents, or votes that all agree, there is nothing to learn and the score is ``p_good``.
     """
     voted, votes = with_votes(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
     voted = stored(voted, "votes")
-    scored = voted.join(F.broadcast(vote_labels(voted, votes)), votes)
-    share = int(1_000_000 * min(1.0, bound / max(voted.count(), 1)))
-    sample = stored(scored.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-                    .select("text", "p_good"), "training")
+    labels = F.broadcast(vote_labels(voted, votes))
+    scored = voted.join(labels, votes)
+    sample = stored(hashed_sample(voted, bound).join(labels, votes).select("text", "p_good"),
+                    "training")
     kinds = sample.agg(F.min("p_good"), F.max("p_good")).first()
     if kinds[0] is None or (kinds[0] < 0.5) == (kinds[1] < 0.5):
         scored = scored.withColumn("score", F.col("p_good"))
