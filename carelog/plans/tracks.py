@@ -20,7 +20,7 @@ from carelog.operators import tracks as TR
 from carelog.operators.windows import latest_per_key
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
-from carelog.plans.dimensions import LICENCE_LABEL, LICENCE_PATH, current_worker_versions
+from carelog.plans.dimensions import LICENCE_LABEL, LICENCE_PATH
 from carelog.session import cut_lineage
 from carelog.sources.tables import load
 
@@ -236,13 +236,14 @@ def cohort_pings(spark: SparkSession, root: str, day: dt.date = COHORT_DAY) -> D
                     "accuracy", "activity_type", "worker_id", "member_id", "scheduled_for")
 
 
-def driving_context(spark: SparkSession, root: str) -> DataFrame:
-    """Per worker (current snapshot): vehicle, licence presence label and insurance approval."""
-    cur = current_worker_versions(load(spark, root, "worker_versions"))
-    return cur.select(
-        "worker_id", "vehicle",
+def driving_context(versions: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` (a worker or an account), from its newest snapshot: vehicle, licence presence label
+    and insurance approval."""
+    newest = latest_per_key(versions, key, [F.col("valid_from").desc(), F.col("snapshot_id").desc()])
+    return newest.select(
+        key, "vehicle",
         F.when(J.has_value("applicant_data", LICENCE_PATH), F.lit(LICENCE_LABEL)).alias("dl_number_label"),
-        F.col("insurance_approved_by_id").isNotNull().alias("vi_approved"))
+        F.col("insurance_approved_by_id").isNotNull().alias("has_insurance_approval"))
 
 
 def transport_answer(spark: SparkSession, root: str) -> DataFrame:
@@ -262,39 +263,35 @@ def app_commute_miles(spark: SparkSession, root: str) -> DataFrame:
     return newest.select("visit_id", F.col("commute_miles_one_way").alias("commute_miles_app_calc"))
 
 
-def vehicle_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Per visit with booked tasks: how many different ones need a vehicle, and whether the member's
-    business allows any of those."""
+def booked_vehicle_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit with booked tasks: how many of them need a vehicle, repeats counting."""
     tasks = load(spark, root, "tasks").where("requires_vehicle").select(
-        F.col("id").alias("task_id"), "allowed_by")
-    home = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "member_id").join(
-        load(spark, root, "members").select(F.col("id").alias("member_id"), "business_id"),
-        "member_id")
-    booked = load(spark, root, "visit_tasks").select("visit_id", "task_id").distinct()
-    return (booked.join(tasks, "task_id").join(home, "visit_id", "left").groupBy("visit_id")
-            .agg(F.count("*").alias("vehicle_tasks_count"),
-                 F.bool_or(F.coalesce(F.array_contains("allowed_by", F.col("business_id")),
-                                      F.lit(False))).alias("business_allows_driving")))
-
-
-def vehicle_task_columns() -> list[Column]:
-    """What ``vehicle_tasks`` found; a visit without vehicle tasks has none and no permission."""
-    return [F.coalesce("vehicle_tasks_count", F.lit(0)).alias("vehicle_tasks_count"),
-            F.coalesce("business_allows_driving", F.lit(False)).alias("business_allows_driving")]
+        F.col("id").alias("task_id"), F.lit(1).alias("needs"))
+    return (load(spark, root, "visit_tasks").join(tasks, "task_id", "left")
+            .groupBy("visit_id").agg(F.count("needs").alias("tasks_requiring_vehicle")))
+
+
+def driving_permission(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, whether their business allows any task that needs a vehicle. It does not depend on
+    what is booked for a visit; members without a business have no permission."""
+    allowing = (load(spark, root, "tasks").where("requires_vehicle")
+                .select(F.explode("allowed_by").alias("business_id")).distinct()
+                .withColumn("allowed", F.lit(True)))
+    return load(spark, root, "members").join(allowing, "business_id", "left").select(
+        F.col("id").alias("member_id"),
+        F.coalesce("allowed", F.lit(False)).alias("business_allows_driving"))
 
 
 def driving_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    """Each visit with its assigned worker's vehicle, licence label and insurance approval, its
-    member's business, the booked tasks that need a vehicle and whether the business allows one."""
-    visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "worker_id",
-                                                "member_id", "scheduled_for")
-    members = load(spark, root, "members").select(F.col("id").alias("__mid"), "business_id")
-    out = (visits.join(driving_context(spark, root), "worker_id", "left")
-           .join(members, F.col("member_id") == F.col("__mid"), "left")
-           .join(vehicle_tasks(spark, root), "visit_id", "left"))
-    return out.select("visit_id", "worker_id", "member_id", "scheduled_for", "vehicle",
-                      "dl_number_label", "vi_approved", "business_id",
-                      *vehicle_task_columns())
+    """Each visit with its assigned worker's vehicle, licence label and insurance approval, the booked
+    tasks that need a vehicle and whether the member's business allows driving."""
+    visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "member_id", "worker_id")
+    workers = driving_context(load(spark, root, "worker_versions"), "worker_id")
+    out = (visits.join(workers, "worker_id", "left")
+           .join(booked_vehicle_tasks(spark, root), "visit_id", "left")
+           .join(driving_permission(spark, root), "member_id", "left"))
+    return out.select("visit_id", "member_id", "worker_id", "vehicle", "dl_number_label",
+                      "has_insurance_approval", "tasks_requiring_vehicle", "business_allows_driving")
 
 
 def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataFrame:
@@ -369,15 +366,16 @@ def activity_types(spark: SparkSession, root: str, visits: DataFrame) -> DataFra
     bounds = TR.marker_bounds(pings)
     hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
     rolled = _activity(visits, hops, _ping_workers(spark, root))
-    ctx = driving_context(spark, root).withColumnRenamed("worker_id", "__wid")
-    out = rolled.join(ctx, F.col("worker_id") == F.col("__wid"), "left") \
+    workers = driving_context(load(spark, root, "worker_versions"), "worker_id")
+    out = rolled.join(workers, "worker_id", "left") \
         .join(visits.select(F.col("id").alias("visit_id"), "visit_distance"), "visit_id", "left") \
-        .join(vehicle_tasks(spark, root), "visit_id", "left") \
+        .join(booked_vehicle_tasks(spark, root), "visit_id", "left") \
+        .join(driving_permission(spark, root), "member_id", "left") \
         .join(transport_answer(spark, root), "visit_id", "left")
-    return out.select("worker_id", "member_id", "visit_id", "vi_approved", "dl_number_label",
+    return out.select("worker_id", "member_id", "visit_id", "has_insurance_approval", "dl_number_label",
                       "vehicle", "activity_type", "part_of_visit", "first_node_inserted_at",
                       "last_node_inserted_at", "count", "seconds", "meters", "visit_distance",
-                      *vehicle_task_columns(), "transport_answer")
+                      "tasks_requiring_vehicle", "business_allows_driving", "transport_answer")
 
 
 def visit_activity_types(spark: SparkSession, root: str, day: dt.date = COHORT_DAY) -> DataFrame:
@@ -421,23 +419,10 @@ def driven_visit_audit(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("driving_pings"),
                     F.sum("seconds_between_nodes").alias("driving_seconds"),
                     F.sum("meters_between_nodes").alias("driving_meters")))
-    owners = latest_per_key(load(spark, root, "worker_versions"), "account_id",
-                            [F.col("valid_from").desc(), F.col("snapshot_id").desc()]).select(
-        "account_id", "vehicle",
-        F.when(J.has_value("applicant_data", LICENCE_PATH), F.lit(LICENCE_LABEL))
-        .alias("dl_number_label"),
-        F.col("insurance_approved_by_id").isNotNull().alias("has_insurance_approval"))
-    tasks = load(spark, root, "tasks").where("requires_vehicle")
-    booked = (load(spark, root, "visit_tasks")
-              .join(tasks.select(F.col("id").alias("task_id"), F.lit(1).alias("needs")), "task_id", "left")
-              .groupBy("visit_id").agg(F.count("needs").alias("tasks_requiring_vehicle")))
-    allowing = tasks.select(F.explode("allowed_by").alias("business_id")).distinct().withColumn(
-        "allowed", F.lit(True))
-    permission = load(spark, root, "members").join(allowing, "business_id", "left").select(
-        F.col("id").alias("member_id"),
-        F.coalesce("allowed", F.lit(False)).alias("business_allows_driving"))
+    owners = driving_context(load(spark, root, "worker_versions"), "account_id")
     return (driving.join(visits, "visit_id").join(owners, "account_id", "left")
-            .join(booked, "visit_id", "left").join(permission, "member_id", "left")
+            .join(booked_vehicle_tasks(spark, root), "visit_id", "left")
+            .join(driving_permission(spark, root), "member_id", "left")
             .join(transport_answer(spark, root), "visit_id", "left")
             .select("visit_id", "account_id", "driving_pings", "driving_seconds", "driving_meters",
                     "vehicle", "dl_number_label", "has_insurance_approval",

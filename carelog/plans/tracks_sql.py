@@ -352,3 +352,29 @@ select p.id, p.visit_id, p.inserted_at,
 from pings p join cohort c on c.visit_id = p.visit_id
 left join clicks k on k.visit_id = p.visit_id
 """
+
+# One row per worker: its newest snapshot; one per visit with booked tasks; one per member.
+DRIVING_ELIGIBILITY_SQL = """
+with workers as (
+  select *, row_number() over (partition by worker_id order by valid_from desc, snapshot_id desc) as rn
+  from worker_versions
+),
+booked as (
+  select b.visit_id, count(*) filter (where t.requires_vehicle) as n
+  from visit_tasks b left join tasks t on t.id = b.task_id group by b.visit_id
+),
+allowing as (select distinct unnest(allowed_by) as business_id from tasks where requires_vehicle)
+select v.id as visit_id, v.member_id, v.worker_id, w.vehicle,
+  case when (case when json_valid(w.applicant_data) then
+       json_extract_string(w.applicant_data, '$.applicant.data.drivers_license_number') end) is not null
+       then 'Has DL' end as dl_number_label,
+  case when w.worker_id is not null then w.insurance_approved_by_id is not null end
+    as has_insurance_approval,
+  b.n as tasks_requiring_vehicle,
+  case when m.id is not null then coalesce(m.business_id in (select business_id from allowing
+       where business_id is not null), false) end as business_allows_driving
+from visits v
+left join workers w on w.worker_id = v.worker_id and w.rn = 1
+left join booked b on b.visit_id = v.id
+left join members m on m.id = v.member_id
+"""

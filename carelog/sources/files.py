@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Keeps values as they are: white space at their edges, quotes and line breaks.
-CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "escape": '"', "multiLine": "true"}
+from carelog.sources.csv_records import csv_records, left_open
+
+#: Keeps values as they are: white space at their edges, and quotes.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+#: Read with a marker for NULL that no text has, an empty field is NULL and a quoted one is empty text.
+CSV_READ = {**CSV_TEXT, "nullValue": "\0"}
 
 #: How timestamps are spelled in exported JSON records.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -39,14 +42,18 @@ def _header(line: str, sep: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(line), delimiter=sep)))
 
 
-def first_lines(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """The first line and the path of every file with text under ``path``, found by one job."""
-    lines = (spark.read.option("recursiveFileLookup", True).text(path)
-             .where("_metadata.file_block_start = 0 and value <> ''")
+def scan_csv(spark: SparkSession, path: str, sep: str) -> list[tuple[str, bool, str]]:
+    """Of every file with text under ``path``: its first line, whether values hold line breaks, and its
+    path. One job looks through all files."""
+    first = F.when((F.col("part") == 0) & (F.col("value") != ""), F.col("place"))
+    found = (spark.read.option("recursiveFileLookup", True).text(path)
              .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("part"),
                      F.monotonically_increasing_id().alias("place"))
-             .groupBy("file").agg(F.min_by("value", "place").alias("line")))
-    return sorted((row.line, unquote(row.file)) for row in lines.collect())
+             .groupBy("file").agg(F.min_by("value", first).alias("line"),
+                                  F.bool_or(F.col("value").rlike(left_open(sep))).alias("breaks"))
+             .where("line is not null"))
+    return sorted((row.line, row.breaks, unquote(row.file)) for row in found.collect())
 
 
 def read_csv_folder(spark: SparkSession, path: str, sep: str = ",", distinct: bool = False) -> DataFrame:
@@ -54,18 +61,24 @@ def read_csv_folder(spark: SparkSession, path: str, sep: str = ",", distinct: bo
 
     Spark's CSV reader aligns files by position, so files are grouped by their header and each
     group is read on its own; the groups are then unioned by name, a column a file lacks being
-    NULL. An empty field is NULL. Repeated rows are kept unless ``distinct``.
+    NULL. An empty field is NULL, a quoted one is empty text. Repeated rows are kept unless
+    ``distinct``. Many tasks share a large file, also where its values hold line breaks.
     """
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for line, file in first_lines(spark, path):
-        groups[_header(line, sep)].append(file)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for line, breaks, file in scan_csv(spark, path, sep):
+        groups[_header(line, sep), breaks].append(file)
     if not groups:
         raise ValueError(f"no CSV files with a header under {path}")
     parts = []
-    for header, files in sorted(groups.items()):
+    for (header, breaks), files in sorted(groups.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        parts.append(spark.read.schema(schema).option("header", True).option("sep", sep)
-                     .option("enforceSchema", True).options(**CSV_TEXT).csv(files))
+        if breaks:
+            ddl = ", ".join(f"`{name.replace('`', '``')}` string" for name in header)
+            parts.append(csv_records(spark, files, sep).select(
+                F.from_csv("record", ddl, {**CSV_READ, "sep": sep}).alias("row")).select("row.*"))
+        else:
+            parts.append(spark.read.schema(schema).option("header", True).option("sep", sep)
+                         .option("enforceSchema", True).options(**CSV_READ).csv(files))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -73,7 +86,8 @@ def read_csv_folder(spark: SparkSession, path: str, sep: str = ",", distinct: bo
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
-    """Writes ``df`` as CSV with a header row; NULL is an empty field. Returns ``path``.
+    """Writes ``df`` as CSV with a header row; NULL is an empty field, empty text a quoted one.
+    Returns ``path``.
 
     ``single_file`` writes one part file, for small reports only.
     """

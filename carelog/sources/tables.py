@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: The operational tables of the home-visit service.
 TABLES = ("visits", "pings", "visit_events", "member_messages", "visit_comments", "ui_events",
           "accounts", "worker_versions", "members", "member_status_log", "connections",
-          "priority_bonuses")
+          "priority_bonuses", "visit_ratings", "visit_map_distances", "tasks", "visit_tasks")
 
 
 def table_path(root: str, name: str) -> str:

@@ -10,8 +10,6 @@ import duckdb
 
 from carelog.sources.tables import TABLES, table_path
 
-_EXTRA_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region", "events")
-
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table under ``root``, in UTC."""

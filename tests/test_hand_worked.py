@@ -126,6 +126,22 @@ def test_driven_visits(spark, root):
         ("v1", "a2", 1, 600.0, 111.319, None, None, None, 2, True, True)]
 
 
+def test_driving_eligibility(spark, root):
+    """The member's permission holds on every visit, also where no task is booked."""
+    assert found(tracks.driving_eligibility(spark, root)) == [
+        ("v1", "m1", "w1", "car", "Has DL", True, 2, True),
+        ("v2", "m1", "w1", "car", "Has DL", True, 0, True),
+        ("v3", "m1", "w1", "car", "Has DL", True, None, True)]
+
+
+def test_activity_types_carry_the_driving_context(spark, root):
+    rows = tracks.visit_activity_types(spark, root, dt.date(2022, 3, 5))
+    assert found(rows.where("worker_id = 'w1'").select(
+        "visit_id", "vehicle", "dl_number_label", "has_insurance_approval", "tasks_requiring_vehicle",
+        "business_allows_driving", "transport_answer").distinct()) == [
+        ("v1", "car", "Has DL", True, 2, True, True)]
+
+
 def test_monthly_mileage(spark, root):
     names = [f"{part}_miles_{by}" for part in ("commute", "in_visit") for by in ("app", "odometer", "gps")]
     assert found(tracks.worker_mileage_monthly(spark, root), "worker_id", "month", "visits", *names) == [
