@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 import compare
-from carelog.plans import loads, tracks
+from carelog.plans import loads, status, tracks
 
 
 def _rows(df, cols):
@@ -62,3 +62,14 @@ def test_location_load_is_idempotent(spark, data_dir, scratch):
     again = loads.location_metrics_load(spark, root, target, as_of=as_of, start=0, end=3)
     assert sorted(_rows(first, first.columns)) == sorted(_rows(again, again.columns))
     assert first.count() == first.select("visit_id").distinct().count()
+
+
+def test_next_day_of_member_status_writes_one_day(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    target = os.path.join(scratch, "status")
+    status.member_status_daily(spark, root, target, dt.date(2022, 6, 10))
+    table = status.member_status_daily(spark, root, target, dt.date(2022, 6, 11))
+    expected = status.member_status_table(spark, root, dt.date(2022, 6, 11))
+    assert sorted(_rows(table, expected.columns), key=str) == sorted(_rows(expected, expected.columns), key=str)
+    written = [name for name in os.listdir(os.path.join(target, "rows", "run=2")) if "=" in name]
+    assert written == ["__day=2022-06-11"]

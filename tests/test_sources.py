@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelog.sources import batches, files, writes
+from carelog.sources import batches, days, files, writes
 
 
 def _write(path, text):
@@ -88,19 +88,54 @@ def test_day_range_rejects_empty_or_negative(spark):
     assert backfill_range(dt.date(2022, 5, 31), dt.date(2022, 5, 29)) == (2, 3)
 
 
-def test_a_load_writes_only_its_batch_and_compaction_keeps_the_table(spark, scratch):
+def test_reads_do_not_pay_for_past_loads(spark, scratch):
+    """Sixteen loads of a few new keys each leave few live ones, and lose nothing."""
+    target = os.path.join(scratch, "table")
+    expected = {}
+    for n in range(16):
+        rows = [(str(k), n, f"{k} {n}") for k in range(n, n + 30)]
+        expected |= {k: (k, v, p) for k, v, p in rows}
+        table = batches.upsert_latest(
+            spark, spark.createDataFrame(rows, "k string, v long, p string").coalesce(1), target, ["k"], "v")
+    assert sorted(table.collect()) == sorted(expected.values())
+    live = batches.live_loads(spark, target)
+    assert len(live) <= 5 and live[0].since == 1 and live[-1].upto == 16
+    assert all(a.upto + 1 == b.since for a, b in zip(live, live[1:]))
+    gone = batches.superseded(spark, target)
+    assert len(gone) >= 12 and not {load.path(target) for load in live} & set(gone)
+
+
+def test_a_small_load_writes_only_its_batch(spark, scratch):
     target = os.path.join(scratch, "table")
     schema = "k string, v long"
-    batches.upsert_latest(spark, spark.createDataFrame([("a", 1), ("b", 1)], schema), target, ["k"], "v")
-    table = batches.upsert_latest(spark, spark.createDataFrame([("a", 2)], schema), target, ["k"], "v")
-    assert spark.read.parquet(os.path.join(target, "level=0", "load=2")).count() == 1
-    packed = batches.compact(spark, target, ["k"], "v")
-    assert sorted(packed.collect()) == sorted(table.collect()) == [("a", 2), ("b", 1)]
-    assert batches.current_level(spark, target) == (1, [3])
+    many = spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.lit(1).cast("long").alias("v"))
+    batches.upsert_latest(spark, many, target, ["k"], "v")
+    table = batches.upsert_latest(spark, spark.createDataFrame([("7", 2)], schema), target, ["k"], "v")
+    assert batches.all_loads(spark, target) == batches.live_loads(spark, target) == [(1, 1), (2, 2)]
+    assert table.count() == 20_000 and table.where("v = 2").collect() == [("7", 2)]
+
+
+def test_a_new_version_writes_only_changed_days(spark, scratch):
+    target = os.path.join(scratch, "table")
+    day = lambda n: dt.date(2022, 3, n)
+    held = lambda: {row.day: row.run for row in spark.read.parquet(
+        f"{target}/days/run={days.latest_run(spark, target)}").collect()}
+
+    def replace(rows):
+        df = spark.createDataFrame(rows, "who string, date date").repartition(3)
+        assert sorted(days.replace_days(spark, df, target, "date").collect(), key=str) == sorted(rows, key=str)
+
+    replace([("a", day(1)), ("a", day(1)), ("b", day(2)), ("c", None)])
+    replace([("a", day(1)), ("a", day(1)), ("b", day(2)), ("c", None), ("a", day(3))])
+    assert held() == {day(1): 1, day(2): 1, None: 1, day(3): 2}
+    replace([("b", day(1)), ("b", day(1)), ("d", None), ("a", day(3))])
+    assert held() == {day(1): 3, None: 3, day(3): 2}
+    replace([])
+    replace([("a", day(1))])
 
 
 def test_a_batch_is_appended_once(spark, scratch):
     target = os.path.join(scratch, "table")
     for batch in (1, 2, 2):
         out = batches.append_once(spark, spark.range(3), target, batch)
-    assert out.count() == 6 and batches.current_level(spark, target) == (0, [1, 2])
+    assert out.count() == 6 and batches.live_loads(spark, target) == [(1, 1), (2, 2)]
