@@ -21,7 +21,7 @@ from carelog.operators.windows import latest_per_key
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
 from carelog.plans.dimensions import LICENCE_LABEL, LICENCE_PATH
-from carelog.session import cut_lineage
+from carelog.session import stored
 from carelog.sources.tables import load
 
 #: The survey's question about driving, as ratings spell it.
@@ -33,13 +33,17 @@ COHORT_DAY = dt.date(2022, 3, 15)
 PING_COLUMNS = ("id", "visit_id", "account_id", "inserted_at", "lon", "lat", "type", "odometer",
                 "accuracy", "activity_type")
 
+#: What hops with phases are made from, and what they measure.
+HOP_COLUMNS = ("id", "visit_id", "inserted_at", "lon", "lat", "type", "odometer")
+HOP_MEASURES = ("seconds_between_nodes", "meters_between_nodes")
+
 
 def _pings(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return load(spark, root, "pings").select(*(cols or PING_COLUMNS))
 
 
-def _hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    return TR.with_hops(_pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat", *extra))
+def _hops(spark: SparkSession, root: str) -> DataFrame:
+    return TR.with_hops(_pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat"))
 
 
 def track_hops(spark: SparkSession, root: str) -> DataFrame:
@@ -127,18 +131,25 @@ def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def track_stats(spark: SparkSession, root: str) -> DataFrame:
     """Twelve gap and distance statistics per visit track."""
-    return TR.track_stats(_hops(spark, root))
+    hops = _hops(spark, root).select("visit_id", *HOP_MEASURES)
+    return TR.track_stats(stored(hops, "hops"))
 
 
-def _phased_hops(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    hops = _hops(spark, root, *extra)
-    bounds = TR.marker_bounds(_pings(spark, root, "visit_id", "type", "inserted_at", "odometer"))
-    return TR.with_phases(hops, bounds)
+def _phased_hops(pings: DataFrame) -> DataFrame:
+    """``pings`` with hops, phases and the bounds of these."""
+    return TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), TR.marker_bounds(pings))
+
+
+def _visit_hops(spark: SparkSession, root: str, visits: DataFrame, *extra: str) -> DataFrame:
+    """Hops with phases of only those tracks that belong to ``visits`` (column ``visit_id``)."""
+    pings = _pings(spark, root, *HOP_COLUMNS, *extra)
+    return _phased_hops(pings.join(visits.select("visit_id"), "visit_id", "left_semi"))
 
 
 def phase_stats_wide(spark: SparkSession, root: str) -> DataFrame:
     """The twelve track statistics for each marker phase, as 48 suffixed columns."""
-    return TR.phase_stats_wide(_phased_hops(spark, root))
+    hops = _phased_hops(_pings(spark, root, *HOP_COLUMNS)).select("visit_id", "phase", *HOP_MEASURES)
+    return TR.phase_stats_wide(stored(hops, "phased_hops"))
 
 
 def approx_gap_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +200,7 @@ def ping_density(spark: SparkSession, root: str) -> DataFrame:
     tracked mile and per app mile."""
     cohort = finished_in_person(load(spark, root, "visits")).select(
         F.col("id").alias("visit_id"), "visit_distance")
-    return _density(cohort, _phased_hops(spark, root))
+    return _density(cohort, _visit_hops(spark, root, cohort))
 
 
 def _ping_workers(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +227,9 @@ def activity_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per finished in-person visit, ping owner, member, activity type and phase: pings,
     seconds, metres, first and last time."""
     cohort = finished_in_person(load(spark, root, "visits"))
-    return _activity(cohort, _phased_hops(spark, root, "account_id", "activity_type"),
-                     _ping_workers(spark, root))
+    hops = _visit_hops(spark, root, cohort.select(F.col("id").alias("visit_id")), "account_id",
+                       "activity_type")
+    return _activity(cohort, hops, _ping_workers(spark, root))
 
 
 def visit_cohort_day(spark: SparkSession, root: str, day: dt.date = COHORT_DAY) -> DataFrame:
@@ -299,20 +311,20 @@ def location_metrics(spark: SparkSession, root: str, visits: DataFrame) -> DataF
     miles, marker counts and odometers, coverage, ping density and gap statistics overall and
     per phase. Visits without pings are kept with 0 pings.
 
-    The cohort's pings are picked out of the ping table once and checkpointed, so the branches
-    below read only them; statistics and density come from one aggregate pass over the hops and
-    coverage from a second, by slice."""
+    The cohort's pings are picked out of the ping table once and stored, and so are their hops, so the
+    branches below read only these; statistics and density come from one aggregate pass over the hops
+    and coverage from a second, by slice."""
     cohort = visits.select(F.col("id").alias("visit_id"), F.col("worker_id"), "scheduled_for",
                            "associate_type", F.col("commute_started_at").alias("v_commute_started_at"),
                            F.col("started_at").alias("v_visit_started_at"),
                            F.col("completed_at").alias("v_visit_completed_at"),
                            F.col("observed_duration_mins").alias("v_observed_duration_mins"),
                            "visit_distance")
-    pings = _pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat", "type", "odometer") \
-        .join(cohort.select("visit_id"), "visit_id", "left_semi")
-    pings = cut_lineage(pings)
+    pings = stored(_pings(spark, root, *HOP_COLUMNS).join(cohort.select("visit_id"), "visit_id", "left_semi"),
+                   "cohort_pings")
     bounds = TR.marker_bounds(pings)
-    hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
+    hops = stored(_phased_hops(pings).select("visit_id", "inserted_at", "phase", "C", "S", "E", *HOP_MEASURES),
+                  "cohort_hops")
     coverage = TR.coverage_summary(TR.with_slices(hops))
     report = TR.track_report(hops)
     mile = F.lit(G.METRES_PER_MILE)
@@ -359,13 +371,9 @@ def visit_location_metrics(spark: SparkSession, root: str, day: dt.date = COHORT
 def activity_types(spark: SparkSession, root: str, visits: DataFrame) -> DataFrame:
     """Per visit of ``visits``, ping owner, activity type and phase: pings, seconds, metres, first
     and last time, with the owner's driving context (licence as a presence label only)."""
-    pings = _pings(spark, root, "id", "visit_id", "account_id", "inserted_at", "lon", "lat", "type",
-                   "odometer", "activity_type").join(visits.select(F.col("id").alias("visit_id")),
-                                                     "visit_id", "left_semi")
-    pings = cut_lineage(pings)
-    bounds = TR.marker_bounds(pings)
-    hops = TR.with_phases(TR.with_hops(pings.drop("type", "odometer")), bounds)
-    rolled = _activity(visits, hops, _ping_workers(spark, root))
+    pings = stored(_pings(spark, root, *HOP_COLUMNS, "account_id", "activity_type").join(
+        visits.select(F.col("id").alias("visit_id")), "visit_id", "left_semi"), "cohort_pings")
+    rolled = _activity(visits, _phased_hops(pings), _ping_workers(spark, root))
     workers = driving_context(load(spark, root, "worker_versions"), "worker_id")
     out = rolled.join(workers, "worker_id", "left") \
         .join(visits.select(F.col("id").alias("visit_id"), "visit_distance"), "visit_id", "left") \
@@ -390,7 +398,7 @@ def worker_mileage_monthly(spark: SparkSession, root: str) -> DataFrame:
     visits = finished_in_person(load(spark, root, "visits")).where("worker_id is not null").select(
         F.col("id").alias("visit_id"), "worker_id",
         F.trunc("scheduled_for", "month").alias("month"))
-    tracked = _phased_hops(spark, root).groupBy("visit_id").agg(*(
+    tracked = _visit_hops(spark, root, visits).groupBy("visit_id").agg(*(
         (F.sum(F.when(F.col("phase") == phase, F.col("meters_between_nodes"))) / G.METRES_PER_MILE)
         .alias(name) for phase, name in (("commute", "commute_miles_gps"),
                                          ("visit", "in_visit_miles_gps"))))
@@ -413,7 +421,7 @@ def driven_visit_audit(spark: SparkSession, root: str) -> DataFrame:
     the business's permission and the worker's own answer."""
     visits = finished_in_person(load(spark, root, "visits")).select(
         F.col("id").alias("visit_id"), "member_id")
-    driving = (_phased_hops(spark, root, "account_id", "activity_type")
+    driving = (_visit_hops(spark, root, visits, "account_id", "activity_type")
                .where("phase = 'visit' and activity_type = 'in_vehicle'")
                .groupBy("visit_id", "account_id")
                .agg(F.count(F.lit(1)).alias("driving_pings"),

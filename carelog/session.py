@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job here assumes: adaptive execution (runtime re-planning, partition coalescing,
 #: skew-join splitting) and UTC as the session zone for zoned timestamps.
@@ -56,13 +56,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Computes ``df`` once into the shared checkpoint folder and returns it with its lineage
-    cut, for a small intermediate that several branches of a job read."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Computes ``df`` once into a new folder under the shared root and reads it back, for rows that
+    several branches of a job need. Each branch then reads only its columns, and files outlive any
+    executor."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_dir(spark: SparkSession, name: str, scope: str = "") -> str:
