@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,46 +199,51 @@ def merge_spans(spans: Column) -> Column:
 
 
 def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id",
-              item_text: str = "text", window: int = WINDOW,
-              block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` with a column ``hits``: ``n_words``, the ``items`` found (sorted keys) and the
+              item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS,
+              name: str = "hits") -> DataFrame:
+    """``docs`` with a column ``name``: ``n_words``, the ``items`` found (sorted keys) and the
     ``spans`` of hit words, merged: places of the first and last word, start and end in the text.
 
     A null text has no words. Items without words match nothing; an item without a key counts as
-    ''. An existing column ``hits`` is replaced. Documents are read once for each block of items.
+    ''. An existing column ``name`` is replaced. Texts are read once for each block of items. With more
+    than one block they are first stored once, and then only hits are carried from block to block.
     """
-    out = None
-    for block in item_blocks(items, item_key, item_text, block_words):
-        found = hits(F.col(text), docs.sparkSession, block, window)
-        if out is None:
-            out = docs.withColumn("hits", found)
-        else:
-            out = stored(out.withColumn("__more", found), "hits").withColumn("hits", F.struct(
-                F.col("hits.n_words"),
-                F.array_sort(F.array_union("hits.items", "__more.items")).alias("items"),
-                merge_spans(F.concat("hits.spans", "__more.spans")).alias("spans"))
-            ).drop("__more")
-    if out is None:
-        out = docs.withColumn("hits", hits(F.col(text), docs.sparkSession, [], window))
-    return out
-
-
-def hit_words() -> Column:
-    """The number of hit words in ``hits``."""
-    return F.aggregate("hits.spans", F.lit(0).cast("long"),
+    spark = docs.sparkSession
+    first, *others = [*item_blocks(items, item_key, item_text, block_words)] or [[]]
+    if not others:
+        return docs.withColumn(name, hits(F.col(text), spark, first, window))
+    rows = stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                              F.monotonically_increasing_id().alias("place")), "documents")
+    said = F.col("row")[text]
+    more = reduce(DataFrame.unionAll, (
+        rows.select("place", hits(said, spark, block, window).alias("more")).where(F.size("more.items") > 0)
+        for block in others)).groupBy("place").agg(F.collect_list("more").alias("more"))
+    none = F.array().cast(ArrayType(HITS))
+    found = (rows.withColumn("found", hits(said, spark, first, window)).join(more, "place", "left")
+             .withColumn("all", F.concat(F.array("found"), F.coalesce("more", none))))
+    return found.select("row", F.struct(
+        F.col("found.n_words"), F.array_sort(F.array_distinct(F.flatten("all.items"))).alias("items"),
+        merge_spans(F.flatten("all.spans")).alias("spans")).alias("found")).select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != name), F.col("found").alias(name))
+
+
+def hit_words(found: str = "hits") -> Column:
+    """The number of hit words in the column ``found`` of ``with_hits``."""
+    return F.aggregate(f"{found}.spans", F.lit(0).cast("long"),
                        lambda n, span: n + span["last"] - span["first"] + 1)
 
 
-def contaminated(coverage: int = COVERAGE) -> Column:
+def contaminated(found: str = "hits", coverage: int = COVERAGE) -> Column:
     """Whether at least one word in ``coverage`` is hit."""
-    return (hit_words() > 0) & (coverage * hit_words() >= F.col("hits.n_words"))
+    return (hit_words(found) > 0) & (coverage * hit_words(found) >= F.col(f"{found}.n_words"))
 
 
 def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
                          **options) -> DataFrame:
     """``docs`` without contaminated documents, and without the hit passages of the others.
-    Documents without hits come back unchanged."""
-    found = with_hits(docs, items, text, **options).where(~contaminated())
-    return found.withColumn(text, F.when(
-        F.size("hits.spans") > 0, replace_spans(F.col(text), F.col("hits.spans")))
-        .otherwise(F.col(text))).select(*(f"`{c}`" for c in docs.columns))
+    Documents without hits come back unchanged, and so do all other columns."""
+    name = "_".join(["hits", *docs.columns])  # no column of the caller's
+    found = with_hits(docs, items, text, name=name, **options).where(~contaminated(f"`{name}`"))
+    spans = F.col(f"`{name}`")["spans"]
+    cut = F.when(F.size(spans) > 0, replace_spans(F.col(text), spans)).otherwise(F.col(text))
+    return found.withColumn(text, cut).select(*(f"`{c}`" for c in docs.columns))

@@ -12,6 +12,7 @@ Pages that mark their main text themselves, with an ``article`` or ``main`` elem
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import log
 from typing import NamedTuple
@@ -85,7 +86,9 @@ def names_of(tag: str, attributes: str) -> frozenset[str]:
 def blocks(html: str) -> list[Block]:
     """The page's blocks of words in order. Unclosed and stray tags are taken as browsers do."""
     out: list[Block] = []
-    opened: list[tuple[str, frozenset[str]]] = []
+    # open elements with all names around what they hold, and how many there are of each tag
+    opened: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    depths: Counter[str] = Counter()
     parts: list[str] = []
     tags = done = 0
 
@@ -94,11 +97,15 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            places = frozenset().union(*(names for _, names in opened))
+            places = opened[-1][1]
             out.append(Block(text, text.count(" ") + 1, tags, places - MAIN - NEUTRAL,
                              not MAIN.isdisjoint(places)))
             tags = 0
 
+    def leave(depth: int) -> None:
+        depths.subtract(name for name, _ in opened[depth:])
+        del opened[depth:]
+
     for m in MARKUP.finditer(html):
         parts.append(html[done:m.start()])
         done = m.end()
@@ -111,20 +118,21 @@ def blocks(html: str) -> list[Block]:
             close()
         tags += 1
         if m[2]:
-            depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
-            if depth is not None:
-                del opened[depth:]
+            if depths[tag] > 0:
+                leave(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == tag))
         elif tag not in VOID:
             ended = CLOSED_BY.get(tag, ())
-            for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] in ended:
-                    del opened[i:]
-                elif opened[i][0] not in INLINE:
-                    break
-            names = names_of(tag, m[4])
-            if tag == "header" and any(not MAIN.isdisjoint(n) for _, n in opened):
+            if any(depths[name] > 0 for name in ended):
+                for i in range(len(opened) - 1, 0, -1):
+                    if opened[i][0] in ended:
+                        leave(i)
+                    elif opened[i][0] not in INLINE:
+                        break
+            names, around = names_of(tag, m[4]), opened[-1][1]
+            if tag == "header" and not MAIN.isdisjoint(around):
                 names -= {tag}  # an article's own heading, not the page's
-            opened.append((tag, names))
+            opened.append((tag, around if names <= around else around | names))
+            depths[tag] += 1
     parts.append(html[done:])
     close()
     return out

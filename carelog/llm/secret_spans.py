@@ -131,9 +131,14 @@ def find_spans(text: str, ratios: dict[str, float]) -> list[tuple[int, int, str]
     for rank, (pattern, group, least) in enumerate(PATTERNS.values()):
         found += [(m.start(), rank, m.end()) for m in pattern.finditer(text)
                   if m.end(group) - m.start(group) >= least]
-    known = [(start, end) for start, _, end in found]
+    # both go through the text in order; reach is the end of the known forms begun so far
+    known = sorted((start, end) for start, _, end in found)
+    begun = reach = 0
     for m in re.finditer(CANDIDATE, text):
-        if any(start < m.end() and m.start() < end for start, end in known):
+        while begun < len(known) and known[begun][0] < m.end():
+            reach = max(reach, known[begun][1])
+            begun += 1
+        if reach > m.start():
             continue
         if best_ratio(m[0], ratios) >= LEAST_RATIO:
             found.append((m.start(), len(PATTERNS), m.end()))
