@@ -9,6 +9,7 @@ alone order a visit's events by ``(inserted_at, id)``; the flow table orders its
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ from carelog.functions import time as TM
 from carelog.operators import events as EV
 from carelog.operators import joins as JN
 from carelog.operators import windows as W
+from carelog.operators.digests import key_digests
 from carelog.plans.cohorts import finished_in_person
+from carelog.session import stored, table_dir
+from carelog.sources import batches as BA
+from carelog.sources import writes as WR
 from carelog.sources.tables import load
 
 #: Clock of the flow jobs: open validity ends this many years after it.
@@ -263,11 +268,13 @@ def milestone_times(spark: SparkSession, root: str) -> DataFrame:
         TM.minutes_between("ve_visit_started_at", "ve_visit_completed_at").alias("ve_visit_minutes"))
 
 
-def visit_flow_events(spark: SparkSession, root: str) -> DataFrame:
+def visit_flow_events(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
     """Row per event of visits created after the cut-off, from all six feeds: before and after
     states, actor, assignment episode and owner, validity, the worker's vehicle at the time and
-    every active priority bonus."""
+    every active priority bonus. With ``only`` (column ``visit_id``), just for those visits."""
     visits = load(spark, root, "visits").where(F.col("inserted_at") > _ts(SINCE)).select("id")
+    if only is not None:
+        visits = visits.join(only, F.col("id") == F.col("visit_id"), "left_semi")
     log = (harmonized_log(spark, root)
            .join(visits.withColumnRenamed("id", "__vid"), F.col("visit_id") == F.col("__vid"),
                  "left_semi"))
@@ -289,3 +296,46 @@ def visit_flow_events(spark: SparkSession, root: str) -> DataFrame:
         "hrs_event_to_scheduled_for_at_event", F.col("inserted_at").alias("event_inserted_at"),
         F.col("updated_at").alias("event_updated_at"), "event_valid_until",
         "vehicle_at_event", "priority_bonus_at_event")
+
+
+def flow_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of what the flow table is made from: the events and bonuses of each visit, the flags of
+    each account and the snapshots of each worker."""
+    visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "inserted_at")
+    flags = account_flags(spark, root).withColumn("worker_ids", F.array_sort("worker_ids"))
+    parts = (("visit", visits, "visit_id"), ("events", harmonized_log(spark, root), "visit_id"),
+             ("bonuses", load(spark, root, "priority_bonuses"), "visit_id"),
+             ("account", flags, "account_id"),
+             ("worker", load(spark, root, "worker_versions").drop("applicant_data"), "worker_id"))
+    return reduce(DataFrame.unionByName, (
+        key_digests(rows, F.col(key)).withColumn("kind", F.lit(kind)) for kind, rows, key in parts))
+
+
+def visit_flow_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Brings the lasting flow table at ``target`` up to date and returns it: the same rows as
+    ``visit_flow_events``, computed anew only for visits where anything they are made from has changed.
+
+    That is any event or bonus of the visit, however late, and the flags of accounts and the snapshots
+    of workers that its stored rows name. Feeds only grow: a visit does not lose all of its events.
+    ``target`` defaults to the table's lasting folder, one per source folder.
+    """
+    target = target or table_dir(spark, "visit_flow_events", root)
+    inputs = stored(flow_inputs(spark, root), "flow_inputs")
+    only = None
+    if WR.current_path(spark, f"{target}/inputs"):
+        table = BA.newest_groups("visit_id")(BA.read_loads(spark, f"{target}/rows"))
+        changed = inputs.subtract(WR.read_table(spark, f"{target}/inputs"))
+        only = stored(_visits_of(changed, table), "changed_visits")
+        if only.isEmpty():
+            return table
+    table = BA.replace_groups(spark, visit_flow_events(spark, root, only), f"{target}/rows", "visit_id")
+    WR.replace_table(spark, inputs, f"{target}/inputs")
+    return table
+
+
+def _visits_of(changed: DataFrame, table: DataFrame) -> DataFrame:
+    """The visits whose rows in the flow table depend on ``changed`` inputs."""
+    own = changed.where(F.col("kind").isin("visit", "events", "bonuses")).select(F.col("key").alias("visit_id"))
+    named = (table.join(changed.where(F.col("kind") == kind), F.col(column) == F.col("key"), "left_semi")
+             .select("visit_id") for kind, column in (("account", "actor_id"), ("worker", "worker_id_of_flow")))
+    return reduce(DataFrame.union, named, own).distinct()

@@ -19,8 +19,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelog.operators import windows as W
+from carelog.sources import fs
 
 #: Store and result columns holding the arrival batch and the key's hash bucket.
 BATCH_COLUMN = "arrival_batch"
@@ -44,6 +46,8 @@ def run(source: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame],
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         part = f"{store}/{BATCH_COLUMN}={batch_id}"
         if buckets:
@@ -69,8 +73,10 @@ def run(source: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame],
     return writer.start()
 
 
-def read_result(spark: SparkSession, result: str, key: str) -> DataFrame:
-    """The current result: each key's row from its latest batch."""
+def read_result(spark: SparkSession, result: str, key: str, schema: StructType) -> DataFrame:
+    """The current result: each key's row from its latest batch; no rows before the first one."""
+    if not fs.exists(spark, result):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(result)
     cols = [c for c in log.columns if c != BATCH_COLUMN]
     latest = W.latest_per_key(log, [key], [F.col(BATCH_COLUMN).desc()])

@@ -11,7 +11,7 @@ from carelog.operators import tracks as TR
 from carelog.operators import windows as W
 from carelog.plans.flow import account_flags
 from carelog.session import fresh_dir
-from carelog.sources.tables import table_path
+from carelog.sources.tables import load, table_path
 from carelog.streaming import incremental
 
 STATE_COLUMNS = ("visit_id", "visit_status", "is_virtual", "favorite_workers_only", "scheduled_for",
@@ -73,15 +73,15 @@ def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
 def streaming_visit_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Reads the change log as a stream into a keyed visit-state table and returns the table."""
     work = work or fresh_dir(spark, "visit_state_stream")
-    q = stream_visit_state(spark, _table_stream(spark, root, "visit_events"),
-                           account_flags(spark, root), work)
-    q.awaitTermination()
-    return incremental.read_result(spark, f"{work}/result", "visit_id")
+    flags = account_flags(spark, root)
+    stream_visit_state(spark, _table_stream(spark, root, "visit_events"), flags, work).awaitTermination()
+    schema = current_visit_state(load(spark, root, "visit_events"), flags).schema
+    return incremental.read_result(spark, f"{work}/result", "visit_id", schema)
 
 
 def streaming_track_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Reads pings as a stream into a keyed track-statistics table and returns the table."""
     work = work or fresh_dir(spark, "track_stats_stream")
-    q = stream_track_stats(spark, _table_stream(spark, root, "pings"), work)
-    q.awaitTermination()
-    return incremental.read_result(spark, f"{work}/result", "visit_id")
+    stream_track_stats(spark, _table_stream(spark, root, "pings"), work).awaitTermination()
+    schema = TR.track_stats(TR.with_hops(load(spark, root, "pings"))).schema
+    return incremental.read_result(spark, f"{work}/result", "visit_id", schema)

@@ -4,6 +4,7 @@ repeated rows and a stop and restart in the middle."""
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import compare
 from carelog.operators import events as EV
@@ -26,6 +27,19 @@ def _stream(spark, folder, schema):
             .option("recursiveFileLookup", True).parquet(folder))
 
 
+def spark_result(spark, work):
+    return incremental.read_result(spark, f"{work}/result", "visit_id", StructType())
+
+
+def test_streams_of_empty_tables_give_tables_without_rows(spark, data_dir, scratch):
+    for name in ("pings", "visit_events", "accounts", "worker_versions"):
+        rows = spark.read.parquet(os.path.join(data_dir, "odd", f"{name}.parquet"))
+        rows.limit(0).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.streaming_track_stats, jobs.streaming_visit_state):
+        found = job(spark, scratch)
+        assert found.count() == 0 and "visit_id" in found.columns
+
+
 def test_track_stats_stream_equals_batch(spark, data_dir, scratch):
     pings = spark.read.parquet(os.path.join(data_dir, "odd", "pings.parquet"))
     src = os.path.join(scratch, "pings")
@@ -35,9 +49,9 @@ def test_track_stats_stream_equals_batch(spark, data_dir, scratch):
     q = jobs.stream_track_stats(spark, _stream(spark, src, pings.schema), work)
     q.awaitTermination()
     # A restart finds nothing new and changes nothing.
-    before = incremental.read_result(spark, f"{work}/result", "visit_id").collect()
+    before = spark_result(spark, work).collect()
     jobs.stream_track_stats(spark, _stream(spark, src, pings.schema), work).awaitTermination()
-    after = incremental.read_result(spark, f"{work}/result", "visit_id").collect()
+    after = spark_result(spark, work).collect()
     assert sorted(before) == sorted(after)
     want = TR.track_stats(TR.with_hops(pings.select(*cols))).collect()
     got = [tuple(compare.norm(x) for x in r) for r in after]
@@ -54,6 +68,6 @@ def test_visit_state_stream_equals_batch(spark, data_dir, scratch):
     _split(events, src, 3)
     work = os.path.join(scratch, "work")
     jobs.stream_visit_state(spark, _stream(spark, src, events.schema), flags, work).awaitTermination()
-    got = [tuple(compare.norm(x) for x in r) for r in incremental.read_result(spark, f"{work}/result", "visit_id").collect()]
+    got = [tuple(compare.norm(x) for x in r) for r in spark_result(spark, work).collect()]
     exp = [tuple(compare.norm(x) for x in r) for r in jobs.current_visit_state(events, flags).collect()]
     assert compare.same_rows(got, exp) == ([], [])
