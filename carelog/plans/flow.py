@@ -191,6 +191,29 @@ def event_priority_bonus(spark: SparkSession, root: str) -> DataFrame:
         "priority_bonus_at_event")
 
 
+def bonus_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per priority bonus: the visit's status when it was offered, who accepted the visit while it was
+    valid and how fast, and whether that worker went on to complete it."""
+    bonuses = load(spark, root, "priority_bonuses").select(
+        F.col("id").alias("bonus_id"), "visit_id", _bonus_units(F.col("amount_in_cents")).alias("bonus"),
+        F.col("inserted_at").alias("offered_at"), "valid_until")
+    events = _state(spark, root).select("visit_id", "event_id", "action", "worker_id", "inserted_at",
+                                        "visit_status_after_event")
+    at, offered = F.col("inserted_at"), F.col("offered_at")
+    accepted = (F.col("action") == "accepted") & (at >= offered) & (at <= F.col("valid_until"))
+    outcome = bonuses.join(events, "visit_id", "left").groupBy(*bonuses.columns).agg(
+        F.max(F.when(at <= offered, F.struct("inserted_at", "event_id", "visit_status_after_event")))
+        .alias("start"),
+        F.min(F.when(accepted, F.struct("inserted_at", "event_id", "worker_id"))).alias("taken"))
+    visits = load(spark, root, "visits").select(F.col("id").alias("visit_id"), "state", "worker_id")
+    done = F.col("state").isin("completed", "reviewed") & (F.col("worker_id") == F.col("taken.worker_id"))
+    return outcome.join(visits, "visit_id", "left").select(
+        "bonus_id", "visit_id", "bonus", F.col("start.visit_status_after_event").alias("status_at_start"),
+        F.col("taken.inserted_at").alias("accepted_at"), F.col("taken.worker_id").alias("accepted_by"),
+        (TM.seconds_between(offered, F.col("taken.inserted_at")) / 3600).alias("hours_to_accept"),
+        F.when(F.col("taken").isNotNull(), F.coalesce(done, F.lit(False))).alias("completed_by_acceptor"))
+
+
 def recent_visit_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct change-log rows of visits created after the cut-off."""
     visits = load(spark, root, "visits").where(F.col("inserted_at") > _ts(SINCE)).select("id")

@@ -378,3 +378,32 @@ left join worker_versions v
 left join priority_bonuses b
   on b.visit_id = f.visit_id and f.inserted_at between b.inserted_at and b.valid_until
 """
+
+# The lasting table holds the same rows as a full build.
+VISIT_FLOW_REFRESH_SQL = VISIT_FLOW_EVENTS_SQL
+
+BONUS_OUTCOMES_SQL = _STATE + """,
+started as (
+  select b.id, arg_max(s.visit_status_after_event, row(s.inserted_at, s.event_id)) as status,
+    count(*) filter (where s.event_id is not null) as n
+  from priority_bonuses b join state s on s.visit_id = b.visit_id and s.inserted_at <= b.inserted_at
+  where s.visit_status_after_event is not null
+  group by b.id
+),
+taken as (
+  select b.id, s.inserted_at, s.worker_id,
+    row_number() over (partition by b.id order by s.inserted_at, s.event_id) as rn
+  from priority_bonuses b join state s on s.visit_id = b.visit_id and s.action = 'accepted'
+    and s.inserted_at >= b.inserted_at and s.inserted_at <= b.valid_until
+)
+select b.id as bonus_id, b.visit_id,
+  cast(cast(b.amount_in_cents as decimal(20, 2)) / 100 as decimal(20, 2)) as bonus,
+  a.status as status_at_start, t.inserted_at as accepted_at, t.worker_id as accepted_by,
+  epoch(t.inserted_at - b.inserted_at) / 3600 as hours_to_accept,
+  case when t.id is not null then coalesce(v.state in ('completed', 'reviewed')
+       and v.worker_id = t.worker_id, false) end as completed_by_acceptor
+from priority_bonuses b
+left join started a on a.id = b.id
+left join taken t on t.id = b.id and t.rn = 1
+left join visits v on v.id = b.visit_id
+"""

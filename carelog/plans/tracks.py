@@ -17,6 +17,7 @@ from carelog.functions.text import answer_flag
 from carelog.operators import events as EV
 from carelog.operators import joins as JO
 from carelog.operators import tracks as TR
+from carelog.operators.aggregates import exact_percentiles
 from carelog.operators.windows import latest_per_key
 from carelog.plans.cohorts import finished_in_person, scheduled_on
 from carelog.plans.flow import account_flags
@@ -435,3 +436,27 @@ def driven_visit_audit(spark: SparkSession, root: str) -> DataFrame:
             .select("visit_id", "account_id", "driving_pings", "driving_seconds", "driving_meters",
                     "vehicle", "dl_number_label", "has_insurance_approval",
                     "tasks_requiring_vehicle", "business_allows_driving", "transport_answer"))
+
+
+def visit_start_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per finished in-person visit with a located start: how far that is from the median of all places
+    where the member's visits were started."""
+    located = F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
+    starts = (_pings(spark, root, "id", "visit_id", "inserted_at", "lon", "lat", "type")
+              .where((F.col("type") == "start") & located).groupBy("visit_id")
+              .agg(F.max(F.struct("inserted_at", "id", "lon", "lat")).alias("start")))
+    visits = finished_in_person(load(spark, root, "visits")).select(
+        F.col("id").alias("visit_id"), "member_id", "worker_id")
+    placed = stored(visits.join(starts, "visit_id").select(
+        *visits.columns, F.col("start.lon").alias("start_lon"), F.col("start.lat").alias("start_lat")), "starts")
+    sides = placed.select("member_id", F.inline(F.array(*(
+        F.struct(F.lit(side).alias("side"), F.col(f"start_{side}").alias("value")) for side in ("lon", "lat")))))
+    middle = exact_percentiles(sides, ["member_id", "side"], "value", [0.5], ["middle"])
+    usual = middle.groupBy("member_id").agg(*(
+        F.max(F.when(F.col("side") == side, F.col("middle"))).alias(f"usual_{side}") for side in ("lon", "lat")))
+    counts = placed.groupBy("member_id").agg(F.count("*").alias("member_starts"))
+    out = placed.join(counts, "member_id").join(usual, "member_id")
+    return G.with_geodesic_metres(out, "usual_lon", "usual_lat", "start_lon", "start_lat",
+                                  "meters_from_usual").select(
+        *visits.columns, "start_lon", "start_lat", "member_starts", "usual_lon", "usual_lat",
+        "meters_from_usual")
