@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelog.functions.time import epoch_seconds
+
+#: Widths in seconds of the time bins of ``interval_join_spread``, from an hour to beyond any timestamp.
+BIN_WIDTHS = tuple(3600 * 16 ** level for level in range(9))
+
 
 def _range(ts: Column, lo: Column, hi: Column, closed: str) -> Column:
     if closed == "both":
@@ -44,13 +49,45 @@ def interval_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str
                   lo: str, hi: str, closed: str = "both", how: str = "left") -> DataFrame:
     """Attaches every right interval ``[lo, hi]`` containing the left row's ``ts``.
 
-    A NULL bound never matches, so the left row stays with NULL right columns.
+    A NULL bound never matches, so the left row stays with NULL right columns. For keys with many
+    intervals use ``interval_join_spread``.
     """
     cond = [F.col(f"l.{a}") == F.col(f"r.{b}") for a, b in on]
     cond.append(_range(F.col(f"l.{ts}"), F.col(f"r.{lo}"), F.col(f"r.{hi}"), closed))
     return left.alias("l").join(right.alias("r"), cond, how)
 
 
+def interval_join_spread(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], ts: str,
+                         lo: str, hi: str, closed: str = "both", how: str = "left") -> DataFrame:
+    """``interval_join`` for keys with long histories, on naive timestamps.
+
+    An interval is filed under the one or two time bins it touches, of the least width in
+    ``BIN_WIDTHS`` that is no shorter than itself. Each distinct time of a key is looked up in its bin of every
+    width, so it meets only intervals near it instead of all of its key, and a key's rows are dealt out
+    by bin. Its matches then return to the left rows by key and time. ``left`` is read twice.
+    """
+    keys = [f"__key{i}" for i in range(len(on))]
+    width = F.element_at(F.array(*map(F.lit, BIN_WIDTHS)), F.col("__width"))
+    length = epoch_seconds(hi) - epoch_seconds(lo)
+    narrower = F.aggregate(F.array(*map(F.lit, BIN_WIDTHS[:-1])), F.lit(1),
+                           lambda n, w: n + (w < length).cast("int"))
+    held = (right.where(F.col(lo) <= F.col(hi)).withColumn("__width", narrower)
+            .withColumn("__bin", F.explode(F.sequence(F.floor(epoch_seconds(lo) / width),
+                                                      F.floor(epoch_seconds(hi) / width)))))
+    times = (left.select(*(F.col(a).alias(k) for (a, _), k in zip(on, keys)), F.col(ts).alias("__at"))
+             .where(F.col("__at").isNotNull()).distinct()
+             .withColumn("__width", F.explode(F.sequence(F.lit(1), F.lit(len(BIN_WIDTHS)))))
+             .withColumn("__bin", F.floor(epoch_seconds("__at") / width)))
+    near = [F.col(f"t.{k}") == F.col(f"h.{b}") for (_, b), k in zip(on, keys)]
+    near += [F.col(f"t.{c}") == F.col(f"h.{c}") for c in ("__width", "__bin")]
+    near.append(_range(F.col("t.__at"), F.col(f"h.{lo}"), F.col(f"h.{hi}"), closed))
+    found = times.alias("t").join(held.alias("h"), near).select(
+        *(f"t.{k}" for k in keys), "t.__at", *(f"h.`{c}`" for c in right.columns))
+    same = [F.col(f"l.{a}") == F.col(f"r.{k}") for (a, _), k in zip(on, keys)]
+    out = left.alias("l").join(found.alias("r"), [*same, F.col(f"l.{ts}") == F.col("r.__at")], how)
+    return out.drop(*(F.col(f"r.{c}") for c in (*keys, "__at")))
+
+
 def attach_spread(rows: DataFrame, per_key: DataFrame, key: str, bucket: Column,
                   how: str = "left") -> DataFrame:
     """Adds the columns of ``per_key``, which has one row per ``key``, to every row of its key.

@@ -67,8 +67,7 @@ def connection_metrics_view(spark: SparkSession, root: str) -> DataFrame:
     out = conns.join(totals, list(PAIR), "left")
     rank = F.dense_rank().over(Window.partitionBy(*PAIR).orderBy("valid_from"))
     out = out.withColumn("connection_rank", rank)
-    joined = JN.interval_join(out, intervals, [("member_id", "member_id"), ("worker_id", "worker_id")],
-                              "valid_from", "__lo", "__hi")
+    joined = JN.interval_join_spread(out, intervals, [(c, c) for c in PAIR], "valid_from", "__lo", "__hi")
     n = F.coalesce(F.col("l.completed_visits"), F.lit(0))
     return joined.select(
         "l.id", "l.member_id", "l.worker_id", "l.valid_from", "l.valid_to", "l.inserted_at",

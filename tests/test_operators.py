@@ -1,6 +1,7 @@
 """Edge cases of the operators on small hand-built rows, with answers worked out by hand."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import Row
@@ -302,3 +303,29 @@ def test_partitioned_query_source_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         read_query(spark, "jdbc:none", "select 1", partition_column="id")
+
+
+def test_binned_interval_join_equals_the_plain_one(spark):
+    rng = random.Random(5)
+    start = dt.datetime(1969, 12, 30)
+
+    def moment(days):
+        return start + dt.timedelta(seconds=rng.randrange(int(days * 86400)), microseconds=rng.choice([0, 1, 999_999]))
+
+    events = [(rng.choice(["a", "a", "b", None]), n, rng.choice([moment(3), moment(900), None])) for n in range(150)]
+    events += events[:5]
+    spans = []
+    for n in range(120):
+        lo = rng.choice([moment(3), moment(900)])
+        length = rng.choice([0, 1, 3599, 3600, 3601, 57600, 10 ** 6, 10 ** 8, -5])
+        hi = rng.choice([lo + dt.timedelta(seconds=length)] * 4 + [None, dt.datetime(9999, 9, 9)])
+        spans.append((rng.choice(["a", "b", None]), n, lo, hi))
+    spans += [("a", 900, e[2], e[2]) for e in events[:9] if e[2]]  # an interval of a single moment
+    left = spark.createDataFrame(events, "k string, event int, t timestamp_ntz")
+    right = spark.createDataFrame(spans, "key string, span int, lo timestamp_ntz, hi timestamp_ntz")
+    for closed in ("both", "left"):
+        for how in ("left", "inner"):
+            plain, binned = (
+                sorted(map(str, join(left, right, [("k", "key")], "t", "lo", "hi", closed, how).collect()))
+                for join in (JN.interval_join, JN.interval_join_spread))
+            assert plain == binned and len(plain) > 150
