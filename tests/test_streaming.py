@@ -71,3 +71,29 @@ def test_visit_state_stream_equals_batch(spark, data_dir, scratch):
     got = [tuple(compare.norm(x) for x in r) for r in spark_result(spark, work).collect()]
     exp = [tuple(compare.norm(x) for x in r) for r in jobs.current_visit_state(events, flags).collect()]
     assert compare.same_rows(got, exp) == ([], [])
+
+
+def test_logs_are_merged_as_batches_arrive(spark, scratch):
+    src, work = os.path.join(scratch, "numbers"), os.path.join(scratch, "work")
+    schema = "id long, visit_id string"
+
+    def take_in(files):
+        for i in files:  # ids 10i to 10i + 9, and the last id of the file before once more
+            rows = spark.range(10 * i - 1, 10 * i + 10).where("id >= 0")
+            rows.selectExpr("id", "concat('v', id % 3) AS visit_id").coalesce(1).write.parquet(
+                os.path.join(src, f"part-{i}"))
+        incremental.run(_stream(spark, src, schema), "visit_id",
+                        lambda seen: seen.groupBy("visit_id").agg(F.count("*").alias("n")),
+                        f"{work}/store", f"{work}/result", f"{work}/checkpoint", unique=["id"],
+                        buckets=2, fold=2).awaitTermination()
+
+    take_in(range(3))
+    take_in(range(3, 7))
+    # folders of a merge and of a batch that were cut off
+    os.makedirs(incremental.batch_folder(f"{work}/result", 7, 8))
+    os.makedirs(incremental.batch_folder(f"{work}/result", 7))
+    for log in (f"{work}/store", f"{work}/result"):
+        assert incremental.folders(spark, log) == [
+            incremental.batch_folder(log, last, span) for last, span in ((6, 1), (5, 2), (3, 4))]
+    assert incremental.read_log(spark, f"{work}/store").select("id").distinct().count() == 70
+    assert sorted(map(tuple, spark_result(spark, work).collect())) == [("v0", 24), ("v1", 23), ("v2", 23)]
