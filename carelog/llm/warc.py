@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     """Writes a record for each page and returns the index.
 
     A null page is an empty one. Pages without an id get records without one and never count as
-    the first copy. Archives go to ``folder``, by default a new one under the cluster's shared
+    the first copy. Rows that repeat both the id and the payload of the first copy are responses like it. Archives go to ``folder``, by default a new one under the cluster's shared
     folder; each attempt of a task writes files of its own, and the index, itself a written table,
     names only those of tasks that ended well.
     """

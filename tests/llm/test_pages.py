@@ -59,3 +59,12 @@ def test_subdomains_share_the_reputation_of_a_domain_under_a_shared_suffix(spark
     known = {r.host: r.bound for r in host_reputation(
         spark.createDataFrame(rows, "host string, bad boolean")).collect()}
     assert known["s0.spam.co.uk"] > 0.5 > known["www.h0.co.uk"]
+
+
+def test_repeated_rows_of_the_first_copy_are_responses(spark):
+    pages = spark.createDataFrame([(1, "a", "same"), (1, "a", "same"), (2, "b", "same"), (None, "c", "same")],
+                                  "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(pages)).select("page_id", "record_type", "refers_to")
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == [
+        "(1, 'response', None)", "(1, 'response', None)", "(2, 'revisit', 1)", "(None, 'response', None)"]
+    assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
