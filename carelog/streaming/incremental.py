@@ -3,7 +3,8 @@
 Each micro-batch is appended to a store of every row seen, partitioned by batch (and, when asked,
 by a hash bucket of the key, so that a batch touching few keys reads few buckets). The result of
 every key the batch touched is then recomputed from the store with the same batch operator that
-serves whole tables, and appended to the result log under the batch id. The current result is the latest row per key in that log.
+serves whole tables, and appended to the result log under the batch id. The current result is the
+latest row per key in that log.
 So the result always equals the batch definition over the rows consumed so far, whatever their
 arrival order, and each batch writes in proportion to what it touched.
 
