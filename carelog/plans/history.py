@@ -31,7 +31,8 @@ def load_extract(spark: SparkSession, extract: DataFrame, target: str, key: str,
                           F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     if BA.live_loads(spark, target):
         held = read_history(spark, target, key).where("valid_to is null").withColumn("held", F.lit(True))
-        both = rows.alias("new").join(held.alias("old"), key, "left")
+        # merged, because Spark would judge the history by its compressed files and broadcast it
+        both = rows.alias("new").join(held.alias("old").hint("merge"), key, "left")
         differs = F.col("held").isNull()
         for name in columns:
             differs = differs | changed(F.col(f"new.{name}"), F.col(f"old.{name}"))

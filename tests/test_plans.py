@@ -1,11 +1,12 @@
 """Physical plans: no pair products, no row-at-a-time Python, no single-partition windows or
 exchanges, pruned scans and pushed filters."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from carelog.plans import connections, flow, loads, status, tracks
+from carelog.plans import connections, flow, history, loads, status, tracks
 
 
 def _plan(df) -> str:
@@ -44,3 +45,13 @@ def test_change_log_shares_one_exchange_by_visit(spark, data_dir):
     plan = _plan(flow.state_reconstruction(spark, os.path.join(data_dir, "sf0.01")))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "visit_id" in exchanges[0]
+
+
+def test_history_is_not_broadcast_to_its_extracts(spark, scratch, monkeypatch):
+    written, upsert = [], history.BA.upsert_latest
+    monkeypatch.setattr(history.BA, "upsert_latest",
+                        lambda s, rows, *a: (written.append(_plan(rows)), upsert(s, rows, *a))[1])
+    for day, vehicle in ((1, "car"), (2, "bike")):
+        extract = spark.createDataFrame([("w1", vehicle)], "worker_id string, vehicle string")
+        history.load_extract(spark, extract, scratch, "worker_id", ["vehicle"], dt.datetime(2022, 1, day))
+    assert "Join" in written[1] and "Broadcast" not in written[1]
