@@ -68,9 +68,10 @@ def folders(spark: SparkSession, log: str) -> list[str]:
     return out
 
 
-def read_log(spark: SparkSession, log: str) -> DataFrame:
-    """All rows of ``log`` with the batch they came with, or the last batch they were merged with."""
-    return spark.read.option("basePath", log).parquet(*folders(spark, log)).drop(SPAN_COLUMN)
+def read_log(spark: SparkSession, log: str, parts: Sequence[str] = ()) -> DataFrame:
+    """All rows of ``log``, or of the folders ``parts`` of it, with the batch they came with, or the last
+    batch they were merged with."""
+    return spark.read.option("basePath", log).parquet(*(parts or folders(spark, log))).drop(SPAN_COLUMN)
 
 
 def merge(spark: SparkSession, log: str, batch_id: int, by: Sequence[str],
@@ -82,7 +83,7 @@ def merge(spark: SparkSession, log: str, batch_id: int, by: Sequence[str],
         parts = [p for p in folders(spark, log) if int(p.rpartition("=")[2]) > first]
         target = batch_folder(log, batch_id, span)
         if parts and target not in parts:  # a replayed batch finds its merges done
-            rows = spark.read.option("basePath", log).parquet(*parts).drop(SPAN_COLUMN)
+            rows = read_log(spark, log, parts)
             shorten(rows).drop(BATCH_COLUMN).write.mode("append").partitionBy(*by).parquet(target)
         span *= fold
 
@@ -93,16 +94,16 @@ def latest(log: DataFrame, key: str) -> DataFrame:
 
 
 def run(source: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame], store: str,
-        result: str, checkpoint: str, unique: Sequence[str], available_now: bool = True,
+        result: str, checkpoint: str, unique: Sequence[str] = (), available_now: bool = True,
         buckets: int | None = None, cluster_by_key: bool = False, fold: int = FOLDERS):
     """Starts the stream; with ``available_now`` it processes what is there and stops.
 
     ``compute`` maps store rows of some keys to one result row per key; rows with equal
-    ``unique`` columns are copies and count once. ``buckets`` partitions the store by a hash of
-    the key, worth it when batches touch a small share of the keys. ``cluster_by_key``
-    hash-partitions the rows by key before removing copies, so that a ``compute`` working per key
-    reuses that one exchange (only for keys whose rows fit one task). ``fold`` folders are merged into
-    one. Returns the started query.
+    ``unique`` columns are copies and count once. Without ``unique``, ``compute`` gets the copies and
+    removes them itself. ``buckets`` partitions the store by a hash of the key, worth it when batches
+    touch a small share of the keys. ``cluster_by_key`` hash-partitions the rows by key before removing
+    copies, so that a ``compute`` working per key reuses that one exchange (only for keys whose rows fit
+    one task). ``fold`` folders are merged into one. Returns the started query.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,16 +121,19 @@ def run(source: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame],
                 .partitionBy(BUCKET_COLUMN).parquet(part)
         else:
             batch.write.mode("append").parquet(part)
-        arrived = spark.read.parquet(part)
-        touched = arrived.select(key).distinct()
-        rows = read_log(spark, store)
-        if buckets:
-            hit = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
-            rows = rows.where(F.col(BUCKET_COLUMN).isin(hit)).drop(BUCKET_COLUMN)
-        rows = rows.drop(BATCH_COLUMN).join(touched, key, "left_semi")
+        arrived = spark.read.parquet(part).where(F.col(key).isNotNull())
+        rows = arrived.drop(BUCKET_COLUMN)
+        earlier = [path for path in folders(spark, store) if path != part]
+        if earlier:  # only their rows must be searched for the batch's keys
+            before = read_log(spark, store, earlier).drop(BATCH_COLUMN)
+            if buckets:
+                hit = [r[0] for r in arrived.select(BUCKET_COLUMN).distinct().collect()]
+                before = before.where(F.col(BUCKET_COLUMN).isin(hit)).drop(BUCKET_COLUMN)
+            rows = rows.unionByName(before.join(arrived.select(key).distinct(), key, "left_semi"))
         if cluster_by_key:
             rows = rows.repartition(key)
-        rows = rows.dropDuplicates(list(unique))
+        if unique:
+            rows = rows.dropDuplicates(list(unique))
         fresh = compute(rows)
         fresh.write.mode("append").parquet(batch_folder(result, batch_id))
 

@@ -10,7 +10,7 @@ from carelog.operators import events as EV
 from carelog.operators import tracks as TR
 from carelog.operators import windows as W
 from carelog.plans.flow import account_flags
-from carelog.session import fresh_dir
+from carelog.session import fresh_dir, stored
 from carelog.sources.tables import load, table_path
 from carelog.streaming import incremental
 
@@ -49,16 +49,27 @@ def stream_visit_state(spark: SparkSession, source: DataFrame, flags: DataFrame,
                            cluster_by_key=True)
 
 
+def current_track_stats(pings: DataFrame) -> DataFrame:
+    """Track statistics of ``pings``; rows equal in visit, time and id are copies and count once.
+
+    Pings are dealt out once, by visit and hour, to remove copies and find hops. The hops are stored,
+    because several aggregates read them."""
+    place = ["visit_id", "hour"]
+    placed = pings.withColumn("hour", TR.time_bucket()).repartition(*place)
+    hops = TR.with_hops(placed.dropDuplicates([*place, *TR.ORDER]), bucket=F.col("hour"))
+    hops = hops.select("visit_id", "seconds_between_nodes", "meters_between_nodes")
+    return TR.track_stats(stored(hops, "hops"))
+
+
 def stream_track_stats(spark: SparkSession, source: DataFrame, work: str,
                        available_now: bool = True):
     """Keeps ``work``/result current with per-visit track statistics from a stream of pings.
 
     Every ping counts, resends included (a resend has its own id)."""
     cols = ["id", "visit_id", "inserted_at", "lon", "lat"]
-    return incremental.run(source.select(*cols), "visit_id",
-                           lambda rows: TR.track_stats(TR.with_hops(rows)),
+    return incremental.run(source.select(*cols), "visit_id", current_track_stats,
                            f"{work}/store", f"{work}/result", f"{work}/checkpoint",
-                           unique=["id"], available_now=available_now, buckets=KEY_BUCKETS)
+                           available_now=available_now, buckets=KEY_BUCKETS)
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

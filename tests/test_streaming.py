@@ -1,6 +1,7 @@
 """Stream-fed keyed tables equal their batch definitions, whatever the arrival order, with
 repeated rows and a stop and restart in the middle."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -59,6 +60,32 @@ def test_track_stats_stream_equals_batch(spark, data_dir, scratch):
     assert compare.same_rows(got, exp) == ([], [])
 
 
+def test_pings_are_dealt_out_once_for_their_statistics(spark, scratch, monkeypatch):
+    plans = {}
+
+    def noting(name):
+        step = getattr(TR, name)
+
+        def noted(rows, **options):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+            return step(rows, **options)
+
+        monkeypatch.setattr(TR, name, noted)
+
+    noting("with_hops")
+    noting("track_stats")
+    src, work = os.path.join(scratch, "pings"), os.path.join(scratch, "work")
+    schema = "id long, visit_id string, inserted_at timestamp_ntz, lon double, lat double"
+    times = [dt.datetime(2022, 1, 1, 9, 50), dt.datetime(2022, 1, 1, 10), dt.datetime(2022, 1, 1, 10, 30)]
+    rows = [(i, "v1", t, -97.0, 30.0) for i, t in enumerate(times)]  # made up for the test
+    spark.createDataFrame([*rows, rows[1]], schema).coalesce(1).write.parquet(os.path.join(src, "part-0"))
+    jobs.stream_track_stats(spark, _stream(spark, src, schema), work).awaitTermination()
+    [stats] = spark_result(spark, work).collect()
+    assert (stats.nodes_count, stats.avg_seconds_between_nodes, stats.max_seconds_between_nodes) == (3, 1200, 1800)
+    assert plans["with_hops"].count("Exchange ") == 1 and "Join" not in plans["with_hops"]
+    assert "Exchange " not in plans["track_stats"]
+
+
 def test_visit_state_stream_equals_batch(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     events = spark.read.parquet(os.path.join(root, "visit_events.parquet"))
